@@ -87,7 +87,9 @@ def cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFram
     threshold; otherwise it is a sort-merge semi join whose skewed journey partitions AQE splits.
     """
     keyed = with_journey_key(touchpoints.select(*TOUCHPOINT_COLUMNS))
-    return keyed.join(cohort_keys(cohort_members), ["use_case", "journey_key"], "left_semi")
+    return keyed.join(cohort_keys(cohort_members), ["use_case", "journey_key"], "left_semi").select(
+        *DEDUPED_COLUMNS
+    )
 
 
 def deduped_cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFrame:
