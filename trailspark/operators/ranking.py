@@ -37,3 +37,42 @@ def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[Column]
         .withColumn(out, (F.col("_local_index") + F.col("_offset")).cast("long"))
         .drop("_range_part", "_local_index", "_offset")
     )
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``cum_<c>`` (running sum of ``c`` up to and including the row) and ``next_<order_col>``.
+
+    ``order_col`` must be unique within a group (for example after grouping by it). Like
+    :func:`ordered_index`, the running sums come from a range sort with per-partition offsets, so
+    no group has to fit in one task.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group_cols], F.col(order_col)).withColumn(
+        "_range_part", F.spark_partition_id()
+    )
+    w = Window.partitionBy("_range_part", *group_cols).orderBy(order_col)
+    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "*", *[F.sum(c).over(cum).alias(f"_local_cum_{c}") for c in sum_cols],
+        F.lead(order_col).over(w).alias("_local_next"),
+    )
+    stats = ranged.groupBy("_range_part", *group_cols).agg(
+        *[F.sum(c).alias(f"_part_{c}") for c in sum_cols], F.min(order_col).alias("_part_first")
+    )
+    wp = Window.partitionBy(*group_cols).orderBy("_range_part")
+    before = wp.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        "_range_part", *group_cols,
+        *[F.coalesce(F.sum(f"_part_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        F.lead("_part_first").over(wp).alias("_next_part_first"),
+    )
+    # One row per (range partition, group): at most partitions + groups rows.
+    out = local.join(F.broadcast(offsets), ["_range_part", *group_cols], "left")
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_local_cum_{c}") + F.col(f"_off_{c}"))
+    out = out.withColumn(f"next_{order_col}", F.coalesce(F.col("_local_next"), F.col("_next_part_first")))
+    drop = ["_range_part", "_local_next", "_next_part_first"] + [f"_local_cum_{c}" for c in sum_cols] + [
+        f"_off_{c}" for c in sum_cols]
+    return out.drop(*drop)
