@@ -38,13 +38,19 @@ def with_journey_key(touchpoints: DataFrame) -> DataFrame:
     return touchpoints.withColumn("journey_key", journey_key())
 
 
-def latest_delivery(touchpoints: DataFrame) -> DataFrame:
+def counting_order() -> list[Column]:
+    """Latest ingestion first, then the smallest type; the rest only makes the choice total."""
+    rest = [c for c in delivery_order()[1:]]
+    return [delivery_order()[0], F.col("event_type").asc_nulls_last()] + rest
+
+
+def latest_delivery(touchpoints: DataFrame, order=None) -> DataFrame:
     """One raw row per ``event_id``: the delivery that wins under :func:`delivery_order`.
 
     One shuffle on ``event_id``; an event is delivered only a handful of times, so no
     partition of this window can grow with the skew of journeys.
     """
-    w = Window.partitionBy("event_id").orderBy(*delivery_order())
+    w = Window.partitionBy("event_id").orderBy(*(order or delivery_order)())
     return (
         touchpoints.withColumn("_delivery_rank", F.row_number().over(w))
         .where(F.col("_delivery_rank") == 1)
