@@ -34,3 +34,32 @@ def test_heavy_threshold_is_strict(spark):
     df = spark.createDataFrame(rows, "use_case string, split string, a double, b double")
     r = duplicate_stats(df, cols=cols).collect()[0]
     assert (r["n_rows"], r["n_distinct"], r["dup_groups"], r["heavy_groups"], r["heavy_rows"]) == (33, 3, 3, 1, 11)
+
+
+def test_approx_distinct_within_five_percent(spark, sf001):
+    from trailspark.testing import duckdb_frame
+
+    got = {(r[0], r[1]): r[2] for r in pp.approx_distinct_journeys(spark, sf001).collect()}
+    exact = duckdb_frame(sf001, """
+        SELECT use_case, strftime(event_ts, '%Y-%m') AS ym, count(DISTINCT CASE use_case
+          WHEN 'telesales' THEN CAST(company_id AS VARCHAR) || '_' || CAST(telesales_campaign_id AS VARCHAR)
+          WHEN 'print' THEN CAST(person_id AS VARCHAR) || '_' || CAST(campaign_id AS VARCHAR)
+          WHEN 'webinar' THEN primary_key END) AS n
+        FROM touchpoints WHERE event_ts IS NOT NULL GROUP BY 1, 2 HAVING n > 0""")
+    assert len(got) == len(exact)
+    for _, r in exact.iterrows():
+        est = got[(r["use_case"], r["ym"])]
+        assert est > 0 and abs(est - r["n"]) <= 0.05 * r["n"]
+
+
+def test_approx_length_quantiles_rank_error(spark, odd_dir):
+    from trailspark.testing import duckdb_frame
+
+    lengths = duckdb_frame(odd_dir, pp.JOURNEY_LENGTH_HISTOGRAM_SQL.split("lens AS")[0] +
+                           "lens AS (SELECT use_case, journey_key, count(*) AS n FROM ev GROUP BY 1, 2) SELECT * FROM lens")
+    for r in pp.approx_journey_length_quantiles(spark, odd_dir).collect():
+        ls = lengths[lengths["use_case"] == r["use_case"]]["n"]
+        n = len(ls)
+        assert r["length"] in set(ls)
+        assert (ls < r["length"]).sum() <= (r["q"] + 0.01) * n
+        assert (ls <= r["length"]).sum() >= (r["q"] - 0.01) * n

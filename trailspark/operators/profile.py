@@ -109,3 +109,22 @@ def describe_columns(df: DataFrame, by: list[str], columns: list[str]) -> DataFr
     return moments.join(quartiles, keys, "left").select(
         *keys, "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
+
+
+def approx_distinct_journeys(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per use case and month, a HyperLogLog++ estimate of distinct active journeys.
+
+    Sketches are merged map-side, so the cost stays one pass whatever the number of journeys.
+    """
+    rows = events.where(F.col("event_ts").isNotNull() & F.col("journey_key").isNotNull())
+    return rows.groupBy("use_case", F.date_format("event_ts", "yyyy-MM").alias("year_month")).agg(
+        F.approx_count_distinct("journey_key", rsd).alias("approx_journeys"))
+
+
+def approx_length_quantiles(lengths: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Per use case, approximate quantiles of events per journey (rank error about 1/accuracy)."""
+    q = lengths.groupBy("use_case").agg(
+        F.percentile_approx("n_events", list(probs), accuracy).alias("_q"))
+    return q.select("use_case", F.posexplode("_q").alias("_i", "length")).select(
+        "use_case", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("q"),
+        F.col("length").cast("long").alias("length"))

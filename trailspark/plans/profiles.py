@@ -200,3 +200,11 @@ SELECT ids.use_case, coalesce(train_rows, 0)::BIGINT AS train_rows, coalesce(tes
        coalesce(train_pos, 0)::BIGINT AS train_pos, coalesce(train_neg, 0)::BIGINT AS train_neg,
        train_size, test_size, f1, balanced_accuracy, test_pos, test_neg
 FROM ids LEFT JOIN rep USING (use_case) LEFT JOIN tc USING (use_case) LEFT JOIN sc USING (use_case)"""
+
+
+def approx_distinct_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.approx_distinct_journeys(ev.with_journey_key(touchpoints(spark, tables_dir)))
+
+
+def approx_journey_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pr.approx_length_quantiles(jr.journey_lengths(ev.journey_events(touchpoints(spark, tables_dir))))
