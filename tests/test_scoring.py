@@ -44,7 +44,8 @@ def test_kmeans_is_a_fixed_point(spark):
     rng = np.random.default_rng(1)
     rows = [("a", i, float(rng.normal(3 * (i % 2))), float(rng.normal())) for i in range(200)]
     pts = spark.createDataFrame(rows, "g string, id long, pc1 double, pc2 double")
-    labels = em.kmeans_two(pts, ["g"], ["id"]).join(pts, ["g", "id"]).toPandas()
+    labels = em.kmeans_two(pts, ["g"], ["id"]).toPandas()
+    assert len(labels) == len(rows)
     assert set(labels["cluster"]) == {0, 1}
     centres = labels.groupby("cluster")[["pc1", "pc2"]].mean()
     for _, r in labels.iterrows():
