@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.sources import sinks
@@ -37,8 +36,10 @@ def read_sources(spark: SparkSession, sources: list[EventSource], schema: str |
         try:
             reader = spark.read.schema(schema) if schema else spark.read
             df = reader.parquet(source.path)
-            df.schema  # resolving the schema reads the footers: unreadable files fail here
-        except (AnalysisException, Exception) as err:  # a bad source is reported, never fatal
+            # A count without columns reads only the footers of every file, as a distributed
+            # job: a missing folder or a file that is not Parquet fails here, not in the write.
+            df.select().count()
+        except Exception as err:  # a bad source is reported, never fatal
             result.skipped.append((source, str(err).splitlines()[0] if str(err) else type(err).__name__))
             continue
         current = result.tables.get(source.use_case)
