@@ -68,3 +68,17 @@ def stacked(result: IngestResult) -> DataFrame | None:
     for df in result.tables.values():
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
+
+
+def ingest_event_csv(spark: SparkSession, root: str, event_types: list[str], schema: str,
+                     keep: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
+    """Read ``{root}/{type}/{type}.csv`` for every type as one scan; keep only ``keep``'s customers.
+
+    Unlike :func:`read_sources`, every file must exist: a missing one fails the read. The
+    customer filter is a semi-join, so the kept set may be as large as the events.
+    """
+    paths = [f"{root.rstrip('/')}/{t}/{t}.csv" for t in event_types]
+    events = sinks.read_csv(spark, paths, schema)
+    if keep is not None:
+        events = events.join(keep.select(key), key, "left_semi")
+    return events

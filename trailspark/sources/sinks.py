@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailspark.session import new_scratch_dir
 
@@ -28,7 +29,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -50,3 +51,18 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_scratch_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_by_event_type(events: DataFrame, root: str) -> None:
+    """One CSV folder per use case and event type (``use_case=../event_type=..``); null types dropped."""
+    write_csv(events.where(F.col("event_type").isNotNull()), root, ["use_case", "event_type"])
+
+
+def write_by_target(events: DataFrame, root: str) -> DataFrame:
+    """One Parquet table per use case and label 0 or 1; other labels are dropped.
+
+    Returns the row count of each written (use_case, target) table, counted from what was written.
+    """
+    write_parquet(events.where(F.col("target").isin(0, 1)), root, ["use_case", "target"])
+    spark = events.sparkSession
+    return spark.read.parquet(root).groupBy("use_case", "target").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -36,6 +36,12 @@ FEATURE_COLUMNS = [
 
 USE_CASES = ["telesales", "print", "webinar"]
 
+MODEL_SUMMARY_SCHEMA = (
+    "use_case string, train_size map<string,bigint>, test_size map<string,bigint>, "
+    "f1_grid_test map<string,double>, balanced_acc_grid_test map<string,double>, "
+    "confusion_matrix map<string,array<array<bigint>>>"
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -71,3 +77,8 @@ def synthetic_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EVENT_TAXONOMY)
+
+
+def read_json_documents(spark: SparkSession, paths: str | list[str], schema: str = MODEL_SUMMARY_SCHEMA) -> DataFrame:
+    """Read pretty-printed JSON documents (one per file), such as classifier summaries."""
+    return spark.read.schema(schema).option("multiLine", True).json(paths)
