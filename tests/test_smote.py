@@ -96,3 +96,11 @@ def test_max_cosine_matches_brute_force(spark):
             best = max(best, c)
         assert abs(got[rid] - best) < 1e-9, rid
     assert F is not None
+
+
+def test_knn_job_matches_reference_sql(spark, sf0001):
+    from trailspark.plans import smote as psm
+    from trailspark.testing import assert_same_rows, duckdb_frame
+
+    assert_same_rows(psm.knn_within_class(spark, sf0001), duckdb_frame(sf0001, psm.KNN_WITHIN_CLASS_SQL),
+                     rel=1e-9, abs_tol=1e-9)

@@ -7,10 +7,26 @@ from pyspark.sql import functions as F
 
 from trailspark.operators import smote as sm
 from trailspark.operators.neighbors import max_cosine
-from trailspark.sources.tables import feature_rows
+from trailspark.sources.tables import FEATURE_COLUMNS, feature_rows
 
 DEFAULT_K = 15
 
+# Brute force over all same-class pairs: the k nearest by distance, then neighbour row_id.
+KNN_WITHIN_CLASS_SQL = f"""
+WITH v AS (
+  SELECT row_id, use_case, target, {", ".join(f"CAST({c} AS DOUBLE) AS f{i}" for i, c in enumerate(FEATURE_COLUMNS))}
+  FROM feature_rows
+  WHERE split = 'train' AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURE_COLUMNS)}
+), d AS (
+  SELECT a.row_id, b.row_id AS neighbour_row_id,
+         sqrt({" + ".join(f"(a.f{i} - b.f{i}) * (a.f{i} - b.f{i})" for i in range(len(FEATURE_COLUMNS)))}) AS distance
+  FROM v a JOIN v b ON a.use_case = b.use_case AND a.target = b.target AND a.row_id <> b.row_id
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_row_id) AS rank FROM d
+)
+SELECT row_id, CAST(rank AS INTEGER) AS rank, neighbour_row_id, distance FROM r WHERE rank <= {DEFAULT_K}
+"""
+
 
 def knn_within_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.knn_within_class(sm.train_vectors(feature_rows(spark, tables_dir)), DEFAULT_K)
