@@ -32,26 +32,21 @@ def exact_quantiles(df: DataFrame, value: str, group_cols: list[str], probs: lis
         *group_cols, "q", "_h",
         F.floor("_h").cast("long").alias("_lo"), F.ceil("_h").cast("long").alias("_hi"),
     )
-    wanted = targets.select(
-        *group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_p")
-    ).distinct()
+    # Each target needs the order statistics at two positions: one broadcast row per position.
+    ends = targets.select("*", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_p"))
     indexed = ordered_index(vals, group_cols, [F.col("_v").asc()], "_pos").withColumn("_p", F.col("_pos") - 1)
     picked = (
         indexed.alias("i")
-        .join(F.broadcast(wanted.alias("w")), _null_safe_on("i", "w", group_cols) + [F.col("i._p") == F.col("w._p")])
-        .select(*[F.col(f"i.{g}").alias(g) for g in group_cols], F.col("i._p").alias("_p"), F.col("i._v").alias("_v"))
+        .join(F.broadcast(ends.alias("t")), _null_safe_on("i", "t", group_cols) + [F.col("i._p") == F.col("t._p")])
+        .select(*[F.col(f"t.{g}").alias(g) for g in group_cols], "t.q", "t._h", "t._lo", "t._hi", "t._p", "i._v")
     )
-    lo = picked.select(*group_cols, F.col("_p").alias("_lo"), F.col("_v").alias("_v_lo")).alias("lo")
-    hi = picked.select(*group_cols, F.col("_p").alias("_hi"), F.col("_v").alias("_v_hi")).alias("hi")
-    t = targets.alias("t")
-    joined = (
-        t.join(lo, _null_safe_on("t", "lo", group_cols) + [F.col("t._lo") == F.col("lo._lo")])
-        .join(hi, _null_safe_on("t", "hi", group_cols) + [F.col("t._hi") == F.col("hi._hi")])
+    ends_values = picked.groupBy(*group_cols, "q", "_h", "_lo").agg(
+        F.max(F.when(F.col("_p") == F.col("_lo"), F.col("_v"))).alias("_v_lo"),
+        F.max(F.when(F.col("_p") == F.col("_hi"), F.col("_v"))).alias("_v_hi"),
     )
-    return joined.select(
-        *[F.col(f"t.{g}").alias(g) for g in group_cols],
-        F.col("t.q").alias("q"),
-        (F.col("lo._v_lo") + (F.col("t._h") - F.col("t._lo")) * (F.col("hi._v_hi") - F.col("lo._v_lo"))).alias("quantile"),
+    return ends_values.select(
+        *group_cols, "q",
+        (F.col("_v_lo") + (F.col("_h") - F.col("_lo")) * (F.col("_v_hi") - F.col("_v_lo"))).alias("quantile"),
     )
 
 
