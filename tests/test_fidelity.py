@@ -12,6 +12,7 @@ CASES = [
     (pfd.shared_histogram, pfd.SHARED_HISTOGRAM_SQL),
     (pfd.js_distance_amount, pfd.JS_DISTANCE_AMOUNT_SQL),
     (pfd.js_distance_type, pfd.JS_DISTANCE_TYPE_SQL),
+    (pfd.js_distance_group, pfd.JS_DISTANCE_GROUP_SQL),
     (pfd.transition_fidelity, pfd.TRANSITION_FIDELITY_SQL),
     (pfd.journey_length_fidelity, pfd.JOURNEY_LENGTH_FIDELITY_SQL),
     (pfd.fidelity_report, pfd.FIDELITY_REPORT_SQL),

@@ -12,7 +12,7 @@ from trailspark.operators import journeys as jr
 from trailspark.operators import synthesis as syn
 from trailspark.plans.event_sql import COHORT_EVENTS_CTE, DEDUPED_EVENTS_CTE, JOURNEY_KEY_SQL
 from trailspark.sources import sinks
-from trailspark.sources.tables import cohort_members, synthetic_journeys, touchpoints
+from trailspark.sources.tables import cohort_members, event_taxonomy, synthetic_journeys, touchpoints
 
 UC = ["use_case"]
 
@@ -60,6 +60,19 @@ def js_distance_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.js_distance_categorical(real, synth, UC, "event_type")
 
 
+def js_distance_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per use case, Jensen-Shannon distance between real and synthetic event-group frequencies.
+
+    A coarser view than the per-type distance: a synthetic log that swaps one financial type for
+    another scores well here. Types outside the taxonomy (and null types) have no group and are
+    left out on both sides. The taxonomy is a fixed 20-row lookup, so it is broadcast.
+    """
+    real, synth = _sides(spark, tables_dir)
+    groups = F.broadcast(event_taxonomy(spark, tables_dir).select("event_type", "event_group"))
+    return fd.js_distance_categorical(real.join(groups, "event_type", "left"),
+                                      synth.join(groups, "event_type", "left"), UC, "event_group")
+
+
 def synthetic_transition_counts(synthetic: DataFrame) -> DataFrame:
     """Transitions between consecutive rows of each synthetic customer (by date, then row_id)."""
     keyed = synthetic.select(
@@ -184,6 +197,14 @@ c AS (SELECT use_case, event_type, sum(r) AS cr, sum(s) AS cs FROM (
 t AS (SELECT use_case, sum(cr) AS nr, sum(cs) AS ns FROM c GROUP BY 1 HAVING sum(cr) > 0 AND sum(cs) > 0),
 shares AS (SELECT use_case, cr / nr AS p, cs / ns AS q FROM c JOIN t USING (use_case))""" + _JS.format(src="shares")
 
+JS_DISTANCE_GROUP_SQL = _SIDES + """,
+g AS (SELECT DISTINCT event_type, event_group FROM event_taxonomy),
+c AS (SELECT use_case, event_group, sum(r) AS cr, sum(s) AS cs FROM (
+        SELECT use_case, g.event_group, 1 AS r, 0 AS s FROM real_v JOIN g USING (event_type)
+        UNION ALL SELECT use_case, g.event_group, 0, 1 FROM syn_v JOIN g USING (event_type)) GROUP BY 1, 2),
+t AS (SELECT use_case, sum(cr) AS nr, sum(cs) AS ns FROM c GROUP BY 1 HAVING sum(cr) > 0 AND sum(cs) > 0),
+shares AS (SELECT use_case, cr / nr AS p, cs / ns AS q FROM c JOIN t USING (use_case))""" + _JS.format(src="shares")
+
 TRANSITION_FIDELITY_SQL = DEDUPED_EVENTS_CTE.replace(
     "ev AS (SELECT * FROM deduped WHERE journey_key IS NOT NULL)",
     "ev AS (SELECT * FROM deduped d WHERE journey_key IS NOT NULL AND EXISTS ("
