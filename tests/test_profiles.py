@@ -9,6 +9,7 @@ CASES = [
     (pp.event_type_extremes, pp.EVENT_TYPE_EXTREMES_SQL),
     (pp.journey_length_histogram, pp.JOURNEY_LENGTH_HISTOGRAM_SQL),
     (pp.describe_synthetic_events, pp.DESCRIBE_SYNTHETIC_EVENTS_SQL),
+    (pp.describe_cohort_events, pp.DESCRIBE_COHORT_EVENTS_SQL),
     (pp.class_balance, pp.CLASS_BALANCE_SQL),
     (pp.duplicate_groups, pp.DUPLICATE_GROUPS_SQL),
     (pp.heavy_duplicate_groups, pp.HEAVY_DUPLICATE_GROUPS_SQL),

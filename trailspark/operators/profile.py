@@ -105,9 +105,12 @@ def describe_columns(df: DataFrame, by: list[str], columns: list[str]) -> DataFr
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    quartiles = quantile_columns(long, "value", keys, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
-    return moments.join(quartiles, keys, "left").select(
-        *keys, "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    quartiles = quantile_columns(long, "value", keys, {"q25": 0.25, "q50": 0.5, "q75": 0.75}).alias("q")
+    # Null-safe on the keys: a segment with a null label is described like any other.
+    on = [F.col(f"m.{k}").eqNullSafe(F.col(f"q.{k}")) for k in keys]
+    return moments.alias("m").join(quartiles, on, "left").select(
+        *[F.col(f"m.{k}").alias(k) for k in keys], "m.count", "m.mean", "m.std", "m.min", "q.q25", "q.q50",
+        "q.q75", "m.max"
     )
 
 

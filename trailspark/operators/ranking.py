@@ -33,12 +33,20 @@ def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[Column]
                             F.coalesce(F.sum("_part_rows").over(before), F.lit(0)).alias("_offset"))
     # One row per (range partition, group): at most partitions x groups rows.
     return (
-        local.join(F.broadcast(offsets), ["_range_part", *group_cols], "left")
+        _join_offsets(local, offsets, group_cols)
         .withColumn(out, (F.col("_local_index") + F.col("_offset")).cast("long"))
         .drop("_range_part", "_local_index", "_offset")
     )
 
 
+def _join_offsets(rows: DataFrame, offsets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Left join of the per-(range partition, group) table, null-safe on the group keys."""
+    renamed = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in ["_range_part", *group_cols]],
+                             *[c for c in offsets.columns if c not in ["_range_part", *group_cols]])
+    on = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in ["_range_part", *group_cols]]
+    return rows.join(F.broadcast(renamed), on, "left").drop(*[f"_o_{c}" for c in ["_range_part", *group_cols]])
+
+
 def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
                    num_partitions: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` (running sum of ``c`` up to and including the row) and ``next_<order_col>``.
@@ -69,7 +77,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
         F.lead("_part_first").over(wp).alias("_next_part_first"),
     )
     # One row per (range partition, group): at most partitions + groups rows.
-    out = local.join(F.broadcast(offsets), ["_range_part", *group_cols], "left")
+    out = _join_offsets(local, offsets, group_cols)
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_local_cum_{c}") + F.col(f"_off_{c}"))
     out = out.withColumn(f"next_{order_col}", F.coalesce(F.col("_local_next"), F.col("_next_part_first")))

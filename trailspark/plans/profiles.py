@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.operators import audit
 from trailspark.operators import events as ev
+from trailspark.operators import fidelity as fd
 from trailspark.operators import journeys as jr
 from trailspark.operators import profile as pr
 from trailspark.plans.event_sql import COHORT_EVENTS_CTE, DEDUPED_EVENTS_CTE
@@ -39,6 +40,18 @@ def describe_synthetic_events(spark: SparkSession, tables_dir: str) -> DataFrame
                                ["event_time", "amount_net"])
 
 
+def describe_cohort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The real cohort log described like the synthetic one, per use case and label.
+
+    Columns described: ``event_days`` (days since the fidelity origin, the scale the synthetic
+    log's dates are compared on) and ``amount_net``. Set beside describe_synthetic_events, it shows
+    where the generated segments drift from the real ones.
+    """
+    rows = ev.cohort_events(touchpoints(spark, tables_dir), cohort_members(spark, tables_dir)).select(
+        "use_case", "target", fd.days_since_origin("event_ts").alias("event_days"), "amount_net")
+    return pr.describe_columns(rows, ["use_case", "target"], ["event_days", "amount_net"])
+
+
 def class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.class_balance(feature_rows(spark, tables_dir))
 
@@ -129,6 +142,17 @@ SELECT use_case, target, "column", count(v) AS count, avg(v) AS mean, stddev_sam
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM long GROUP BY 1, 2, 3"""
 
+DESCRIBE_COHORT_EVENTS_SQL = COHORT_EVENTS_CTE + """,
+long AS (
+  SELECT use_case, target, 'event_days' AS "column", epoch_us(event_ts - TIMESTAMP '2021-01-01') / 86400e6 AS v
+  FROM cohort_rows
+  UNION ALL
+  SELECT use_case, target, 'amount_net', CASE WHEN isnan(amount_net) THEN NULL ELSE amount_net END
+  FROM cohort_rows)
+SELECT use_case, target, "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY 1, 2, 3"""
+
 _VECTOR = ", ".join(FEATURE_COLUMNS)
 
 _VECTOR_STATS = f"""
