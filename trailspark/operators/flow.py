@@ -3,7 +3,7 @@
 The flow is the ODE ``dx/dt = f(x)`` with ``f`` a 2-30-30-2 tanh network (1,082 parameters),
 integrated from t = 0 to 1 with fixed-step Runge-Kutta 4, so a state's result does not depend on
 which batch it is in. Training minimises the mean squared distance between x(1) and x(0) with
-full-batch Adam, as the original study did; the objective makes the flow close to the identity,
+full-batch Adam; the objective makes the flow close to the identity,
 so generated events stay independent draws from the segment's moments.
 
 The loss depends on a state only through its (type code, day offset) value, so training runs on

@@ -18,7 +18,7 @@ from trailspark.operators.ranking import ordered_index
 
 SEGMENT = ["use_case", "target"]
 
-# Synthetic customers per segment (use case, label): the sizes of the original study.
+# Synthetic customers per segment (use case, label): the default generation sizes.
 DEFAULT_CUSTOMERS = {
     ("telesales", 0): 9663, ("telesales", 1): 5262,
     ("print", 0): 7349, ("print", 1): 6285,
