@@ -28,9 +28,9 @@ from trailspark.llm.components import connected_components
 from trailspark.llm.word_hashes import NOT_SPACE, hash_words, mix
 from trailspark.sources.sinks import stage
 
-#: Words listed as common make up at least this share of some batch of text, so their list is short.
-COMMON_SHARE = 1 / (1 << 15)
-MAX_COMMON_WORDS = 1 << 17
+#: Words listed as common make up at least this share of some piece of text.
+COMMON_SHARE = 1 / (1 << 19)
+MAX_COMMON_WORDS = 1 << 18
 CHUNK_DOCS = 256
 
 
@@ -69,16 +69,12 @@ class NgramSets:
         """The n-grams of which an alike set has at least one among its own first ones."""
         return ngrams[:len(ngrams) - -(-self.percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
 
-    def alike(self, a: np.ndarray, b: np.ndarray) -> bool:
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        return both > 0 and 100 * both >= self.percent * (len(a) + len(b) - both)
-
 
 def _common_words(docs: DataFrame) -> pd.DataFrame:
     """Hashes of the most common words, with the base-2 logarithms of their counts.
 
     Any list gives right results; this one keeps frequent phrases out of the product. Each batch of
-    text reports the words that make up a certain share of it, so the list has a bound at any size.
+    text reports the words that occur often in it, and the list has at most ``MAX_COMMON_WORDS``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +82,7 @@ def _common_words(docs: DataFrame) -> pd.DataFrame:
             found = [hash_words(batch["text"].iloc[i:i + CHUNK_DOCS].tolist(), NOT_SPACE)[0]
                      for i in range(0, len(batch), CHUNK_DOCS)]
             words, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts >= max(2, COMMON_SHARE * counts.sum())
+            often = counts >= max(3, COMMON_SHARE * counts.sum())
             yield pd.DataFrame({"word": words[often].view(np.int64), "n": counts[often]})
 
     counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -107,16 +103,13 @@ def _describe(text: Column, sets: NgramSets) -> Column:
     return describe(text)
 
 
-def _alike(a: Column, b: Column, sets: NgramSets) -> Column:
-    @pandas_udf("boolean")
-    def alike(one: pd.Series, two: pd.Series) -> pd.Series:
-        out: list[bool] = []
-        for i in range(0, len(one), CHUNK_DOCS):
-            part = slice(i, i + CHUNK_DOCS)
-            out.extend(map(sets.alike, sets.of(one.iloc[part].tolist()), sets.of(two.iloc[part].tolist())))
-        return pd.Series(out, dtype=bool)
+def _whole_set(text: Column, sets: NgramSets) -> Column:
+    @pandas_udf("array<long>")
+    def whole(texts: pd.Series) -> pd.Series:
+        parts = (sets.of(texts.iloc[i:i + CHUNK_DOCS].tolist()) for i in range(0, len(texts), CHUNK_DOCS))
+        return pd.Series([ngrams.view(np.int64) for part in parts for ngrams in part], dtype=object)
 
-    return alike(a, b)
+    return whole(text)
 
 
 def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
@@ -183,13 +176,13 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: NgramSets) -> DataFrame:
     wanted = pairs.select("a.node", "a.doc_id").union(pairs.select("b.node", "b.doc_id")).distinct()
     # An id may have several texts; the node's is the one with its set.
     own = F.xxhash64(_describe(F.col("text"), sets)["set_id"]) == F.col("node")
-    texts = docs.join(wanted, "doc_id").where(own).select("node", "text")
-    texts = stage(spark, texts, "pair-texts")
-    a, b = (texts.select(F.col("node").alias(f"node_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
-    both = (pairs.select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
-            .join(a, "node_a").join(b, "node_b"))
-    links = both.where(_alike(F.col("text_a"), F.col("text_b"), sets)).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    whole = docs.join(wanted, "doc_id").where(own).select("node", _whole_set(F.col("text"), sets).alias("ngrams"))
+    whole = stage(spark, whole, "whole-sets")
+    a, b = (whole.select(F.col("node").alias(x), F.col("ngrams").alias(f"ngrams_{x}")) for x in "ab")
+    both = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).join(a, "a").join(b, "b")
+    common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
+    union = F.size("ngrams_a") + F.size("ngrams_b") - common
+    links = both.where((common > 0) & (100 * common >= sets.percent * union)).select("a", "b").distinct()
     return stage(spark, links, "near-links")
 
 
