@@ -20,3 +20,18 @@ def test_running_totals_with_null_group(spark):
     for g in ("a", None):
         for k in range(30):
             assert got[(g, k)] == (float(sum(range(k + 1))), k + 1 if k < 29 else None)
+
+
+def test_ordered_index_is_gapless_when_ranges_are_sampled(spark):
+    """With few sampled rows the range bounds are guesses; extra columns are pruned in one use only."""
+    setting = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        df = spark.range(20_000).selectExpr("id % 3 as g", "hash(id) as v", "id", "repeat('x', 20) as extra").repartition(16)
+        got = ordered_index(df, ["g"], [F.col("v").asc(), F.col("id").asc()], "pos", num_partitions=8)
+        rows = got.groupBy("g").agg(F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(rows) == 3
+    assert all(n == distinct == last and first == 1 for _, n, distinct, first, last in rows)

@@ -64,3 +64,13 @@ def test_json_summaries_match_table_reading(spark, scratch):
     row = model_scores(read_json_documents(spark, [path])).first()
     assert (row["train_size"], row["test_size"], row["f1"], row["balanced_accuracy"]) == (80, 20, None, 0.75)
     assert (row["test_pos"], row["test_neg"]) == (10, 10)
+
+
+def test_overwriting_leaves_no_old_partitions(spark, scratch):
+    rows = spark.createDataFrame([("print", "letter", 1), ("print", "call", 0)], "use_case string, event_type string, target int")
+    for name, write in (("label", sinks.write_by_target), ("type", sinks.write_by_event_type)):
+        root = os.path.join(scratch, name)
+        write(rows, root)
+        write(rows.where("target = 1"), root)
+        left = spark.read.parquet(root) if name == "label" else sinks.read_csv(spark, root)
+        assert left.count() == 1

@@ -13,6 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailspark.sources.sinks import stage
+
+
+def _range_partitioned(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """``df`` dealt out by ranges of ``order``, with the partition's number, written once and read back.
+
+    Spark samples the rows to choose the ranges. Two uses of the same unwritten plan may sample
+    differently, and then offsets taken from one don't fit the rows of the other.
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stage(spark, df.repartitionByRange(parts, *order).withColumn("_range_part", F.spark_partition_id()), "ranges")
+
 
 def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[Column], out: str,
                   num_partitions: int | None = None) -> DataFrame:
@@ -20,11 +33,7 @@ def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[Column]
 
     ``order_cols`` must make the order total (end with a unique column).
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group_cols], *order_cols).withColumn(
-        "_range_part", F.spark_partition_id()
-    )
+    ranged = _range_partitioned(df, [*map(F.col, group_cols), *order_cols], num_partitions)
     w = Window.partitionBy("_range_part", *group_cols).orderBy(*order_cols)
     local = ranged.withColumn("_local_index", F.row_number().over(w))
     counts = ranged.groupBy("_range_part", *group_cols).agg(F.count(F.lit(1)).alias("_part_rows"))
@@ -55,11 +64,7 @@ def running_totals(df: DataFrame, group_cols: list[str], order_col: str, sum_col
     :func:`ordered_index`, the running sums come from a range sort with per-partition offsets, so
     no group has to fit in one task.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(g) for g in group_cols], F.col(order_col)).withColumn(
-        "_range_part", F.spark_partition_id()
-    )
+    ranged = _range_partitioned(df, [*map(F.col, group_cols), F.col(order_col)], num_partitions)
     w = Window.partitionBy("_range_part", *group_cols).orderBy(order_col)
     cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select(

@@ -15,8 +15,9 @@ from trailspark.operators import synthesis as syn
 from trailspark.operators import synthetic_log as sl
 from trailspark.operators.validation import validate_touchpoints as validate
 from trailspark.plans.event_sql import COHORT_EVENTS_CTE
+from trailspark.session import new_scratch_dir
 from trailspark.sources import sinks
-from trailspark.sources.tables import cohort_members, event_taxonomy, synthetic_journeys, touchpoints
+from trailspark.sources.tables import USE_CASES, cohort_members, event_taxonomy, synthetic_journeys, touchpoints
 
 
 def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +52,22 @@ def run_prepare_cohort_events(spark: SparkSession, tables_dir: str, out_dir: str
     return {"path": path, "label_counts": counts, "profile": profile}
 
 
+def split_events_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cohort events as one table per use case and label, and count each as read back.
+
+    All six tables are written, also those without rows.
+    """
+    root = new_scratch_dir(spark, "events-by-label")
+    rows = _cohort_rows(spark, tables_dir)
+    counts = {(r["use_case"], r["target"]): r["n_rows"] for r in sinks.write_by_target(rows, root).collect()}
+    tables = [(use_case, label) for use_case in USE_CASES for label in (0, 1)]
+    for use_case, label in tables:
+        if (use_case, label) not in counts:
+            sinks.write_parquet(rows.drop("use_case", "target").limit(0), f"{root}/use_case={use_case}/target={label}")
+    return spark.createDataFrame([(*table, counts.get(table, 0)) for table in tables],
+                                 "use_case string, target int, n_rows bigint")
+
+
 def segment_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return syn.segment_moments(_cohort_rows(spark, tables_dir))
 

@@ -9,8 +9,8 @@ from trailspark.session import new_scratch_dir
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing the old one."""
-    writer = df.write.mode("overwrite")
+    """Write a table, replacing the old one with all its partitions, whatever the session's setting."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -20,6 +20,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     """Write CSV with a header; doubled quotes and microsecond timestamps survive a round trip."""
     writer = (
         df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")

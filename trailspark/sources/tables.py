@@ -7,7 +7,10 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TOUCHPOINTS = "touchpoints"
 COHORT_MEMBERS = "cohort_members"
@@ -79,6 +82,24 @@ def event_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EVENT_TAXONOMY)
 
 
+def read_model_summaries(spark: SparkSession, documents: dict[str, str]) -> DataFrame:
+    """Read one JSON summary per use case, given by its path, into one row per grid point.
+
+    A document has the form ``{metric: {grid point: value}}``. Every grid point that a metric has gets a
+    row; values that its document lacks are null. A missing or unreadable document fails the job.
+    """
+    summaries = [spark.read.schema(MODEL_SUMMARY_SCHEMA).option("multiLine", True).option("mode", "FAILFAST")
+                 .json(path).withColumn("use_case", F.lit(use_case)) for use_case, path in documents.items()]
+    maps = ["train_size", "test_size", "f1_grid_test", "balanced_acc_grid_test", "confusion_matrix"]
+    keys = [F.coalesce(F.map_keys(m), F.array().cast("array<string>")) for m in maps]
+    points = reduce(DataFrame.unionByName, summaries).withColumn("grid_point", F.explode(F.array_distinct(F.concat(*keys))))
+    value = {m: F.try_element_at(m, F.col("grid_point")) for m in maps}
+    cell = {name: F.get(F.get(value["confusion_matrix"], F.lit(i)), F.lit(j)).alias(name)
+            for name, i, j in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))}
+    return points.select("use_case", "grid_point", value["train_size"].alias("train_size"), value["test_size"].alias("test_size"),
+                         value["f1_grid_test"].alias("f1"), value["balanced_acc_grid_test"].alias("balanced_accuracy"), *cell.values())
+
+
 def read_json_documents(spark: SparkSession, paths: str | list[str], schema: str = MODEL_SUMMARY_SCHEMA) -> DataFrame:
     """Read pretty-printed JSON documents (one per file), such as classifier summaries."""
     return spark.read.schema(schema).option("multiLine", True).json(paths)
