@@ -168,10 +168,8 @@ def learn_toxicity(examples: DataFrame, *, per_class: int = 4000, least_share: f
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 having[int(toxic)].update(set().union(*map(known, set(_WORD.findall(text.lower())))))
-        often = [piece for piece, n in having[1].items()]
-        yield pd.DataFrame({"piece": often, "toxic": [having[1][p] for p in often], "clean": [having[0][p] for p in often]})
-        rest = [piece for piece in having[0] if piece not in having[1]]
-        yield pd.DataFrame({"piece": rest, "toxic": 0, "clean": [having[0][p] for p in rest]})
+        if pieces := list(having[0].keys() | having[1].keys()):
+            yield pd.DataFrame({"piece": pieces, "toxic": [having[1][p] for p in pieces], "clean": [having[0][p] for p in pieces]})
 
     counted = sample.mapInPandas(count, "piece string, toxic long, clean long").groupBy("piece").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
