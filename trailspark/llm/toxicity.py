@@ -114,6 +114,8 @@ class ToxicityModel:
     entries: tuple[tuple[tuple[tuple[int, int], ...], int, float, float], ...]
     neighbours: int = 8
     sharpness: float = 4.0
+    #: How many votes the overall share has.
+    doubt: float = 0.2
 
     def vector(self, counts: dict[int, int]) -> dict[int, float]:
         weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
@@ -135,12 +137,12 @@ class ToxicityModel:
             near = self.index.nearest(self.vector(counts), self.neighbours)
         else:
             near = [(1.0, i) for i, e in enumerate(self.entries) if not e[0]]
-        toxic, votes = self.share, 1.0
+        toxic, votes = self.doubt * self.share, self.doubt
         for cosine, i in near:
             weight = cosine ** self.sharpness
             toxic += weight * self.entries[i][2]
             votes += weight * self.entries[i][3]
-        return min(1.0, toxic / votes), [self.entries[i][1] for _, i in near]
+        return min(1.0, toxic / votes) if votes else 0.0, [self.entries[i][1] for _, i in near]
 
 
 def learn_toxicity(examples: DataFrame, *, per_class: int = 4000, least_share: float = 0.5) -> ToxicityModel:
