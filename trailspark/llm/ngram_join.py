@@ -1,21 +1,24 @@
 """Near-duplicate documents: an exact Jaccard join on sets of word n-grams.
 
-The join is a sparse product of the document by n-gram incidence matrix with itself, with three bounds
-that follow from the set sizes and lose no pair:
+The join is a sparse product of the document by n-gram incidence matrix with itself, computed in blocks of
+documents. Bounds that follow from the set sizes keep most pairs out of it and lose none:
 
-* two sets of ``a`` and ``b`` n-grams can only be alike enough if the sizes are;
 * in any fixed order of all n-grams, alike sets have a common one among their first few, so only these
-  columns of a row enter the product. N-grams of rare words come first in the order;
-* the overlap counted there, and what is left beyond, must add up to the overlap that is needed.
+  entries of a row decide what it is compared with. N-grams of rare words come first in the order;
+* alike sets have similar sizes, so a column is cut into classes of similar rows.
 
-Pairs that pass are compared on their whole sets. Documents with equal sets are one row of the matrix.
-Links are wanted for connected groups, so a first product holds each document only against the first of
-those it shares an n-gram with, and the second leaves out pairs that are already connected. A large group
-of copies is connected by the first and never expanded into pairs.
+Rows with a column in common lie in one block where possible. A task gets the whole sets of one or two
+blocks, multiplies them, and returns only links that connect what it has found alike: never all pairs.
+Documents with equal sets are one row of the matrix.
+
+Links are wanted for connected groups. So each block is first multiplied with itself and the head of its
+column, which joins the blocks of a large group; then blocks are paired only through columns whose rows
+are not connected yet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +35,11 @@ from trailspark.sources.sinks import stage
 COMMON_SHARE = 1 / (1 << 19)
 MAX_COMMON_WORDS = 1 << 18
 CHUNK_DOCS = 256
+#: A block has about so many n-grams, and each row counts for some more, so that it has at most 512 rows.
+BLOCK_NGRAMS = 1 << 16
+ROW_NGRAMS = 1 << 7
+#: Columns of a block that are multiplied at once.
+CHUNK_COLUMNS = 1 << 12
 
 
 class NgramSets:
@@ -51,19 +59,24 @@ class NgramSets:
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             levels = np.where(self.words[at] == hashes, self.levels[at], np.uint64(0))
+        windows = self._windows(hashes, levels, self.n)
         end = 0
         for count in counts.tolist():
             start, end = end, end + count
-            size = min(self.n, count)
-            if not size:
-                yield np.empty(0, np.uint64)
-                continue
-            value, level = np.full(count - size + 1, size, np.uint64), np.full(count - size + 1, 63, np.uint64)
-            for k in range(size):
-                part = slice(start + k, end - size + 1 + k)
-                value = mix(value * np.uint64(0x100000001B3) + hashes[part])
-                level = np.minimum(level, levels[part])
-            yield np.unique(level << np.uint64(56) | value >> np.uint64(8))
+            if count >= self.n:
+                yield np.unique(windows[start:end - self.n + 1])
+            else:
+                yield self._windows(hashes[start:end], levels[start:end], count)
+
+    @staticmethod
+    def _windows(hashes: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
+        """The shingle that begins at each word and has ``size`` words."""
+        n = max(len(hashes) - size + 1, 0) if size else 0
+        value, level = np.full(n, size, np.uint64), np.full(n, 63, np.uint64)
+        for k in range(size):
+            value = mix(value * np.uint64(0x100000001B3) + hashes[k:k + n])
+            level = np.minimum(level, levels[k:k + n])
+        return level << np.uint64(56) | value >> np.uint64(8)
 
     def first(self, ngrams: np.ndarray) -> np.ndarray:
         """The n-grams of which an alike set has at least one among its own first ones."""
@@ -90,14 +103,17 @@ def _common_words(docs: DataFrame) -> pd.DataFrame:
     return common.select("word", F.floor(F.log2("n")).cast("long").alias("level")).toPandas()
 
 
+def _set_id(ngrams: np.ndarray) -> str:
+    return f"{len(ngrams):x}-{ngrams.sum(dtype=np.uint64):016x}{mix(ngrams).sum(dtype=np.uint64):016x}"
+
+
 def _describe(text: Column, sets: NgramSets) -> Column:
     @pandas_udf("n_ngrams long, set_id string, first array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for i in range(0, len(texts), CHUNK_DOCS):
             for ngrams in sets.of(texts.iloc[i:i + CHUNK_DOCS].tolist()):
-                sums = ngrams.sum(dtype=np.uint64), mix(ngrams).sum(dtype=np.uint64)
-                rows.append((len(ngrams), f"{len(ngrams):x}-{sums[0]:016x}{sums[1]:016x}", sets.first(ngrams).view(np.int64)))
+                rows.append((len(ngrams), _set_id(ngrams), sets.first(ngrams).view(np.int64)))
         return pd.DataFrame(rows, columns=["n_ngrams", "set_id", "first"])
 
     return describe(text)
@@ -112,15 +128,54 @@ def _whole_set(text: Column, sets: NgramSets) -> Column:
     return whole(text)
 
 
-def _overlapping(pairs: DataFrame, percent: int) -> DataFrame:
-    """Accumulate overlaps of pairs (structs ``a`` and ``b``, a row per common n-gram), and keep the
-    pairs that can still reach the overlap they need."""
-    overlap = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent) - 1e-6)
-    # The set whose first part ends earlier has all its common n-grams of that part counted.
-    rest = F.when(F.col("a.last") <= F.col("b.last"), F.col("a.n") - F.col("a.n_first")).otherwise(
-        F.col("b.n") - F.col("b.n_first"))
-    sized = pairs.where(f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)")
-    return sized.groupBy("a", "b").count().where(F.col("count") + rest >= overlap).select("a", "b")
+def alike_rows(ngrams: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of a block, the number of the first one that links lead to."""
+    n_rows, sizes = len(ngrams), np.array([len(x) for x in ngrams])
+    _, column, count = np.unique(np.concatenate(ngrams), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(n_rows), sizes), count > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap = np.zeros((n_rows, n_rows), np.float32)
+    for start in range(0, int(shared.sum()), CHUNK_COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + CHUNK_COLUMNS]))
+        incidence = np.zeros((n_rows, column[part][-1] + 1 - start), np.float32)
+        incidence[row[part], column[part] - start] = 1
+        overlap += incidence @ incidence.T
+    alike = (100 + percent) * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+    np.fill_diagonal(alike, True)
+    first = np.arange(n_rows)
+    while True:
+        nearer = np.where(alike, first, n_rows).min(axis=1)
+        if (nearer == first).all():
+            return first
+        first = nearer
+
+
+def _links(rows: DataFrame, products: DataFrame, percent: int) -> DataFrame:
+    """Multiply the rows (``node``, ``ngrams``) that each of ``products`` (``product``, ``node``) takes, and
+    return links ``a, b`` that connect the alike ones."""
+    spark = rows.sparkSession
+    rows = stage(spark, products.join(rows, "node"), "products")
+    n_ngrams = rows.agg(F.sum(F.size("ngrams"))).first()[0] or 0
+
+    def multiply(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["product", "node"])
+        nodes, ngrams = rows["node"].to_numpy(), rows["ngrams"].tolist()
+        starts = np.flatnonzero(np.diff(rows["product"].to_numpy(), prepend=rows["product"].iloc[0] - 1))
+        first = np.concatenate([a + alike_rows(ngrams[a:b], percent) for a, b in zip(starts, [*starts[1:], len(rows)])])
+        links = pd.DataFrame({"a": nodes[first], "b": nodes})
+        return links[links["a"] != links["b"]]
+
+    # Most products are small; several are sent to Python together.
+    batch = F.pmod("product", F.lit(1 + n_ngrams // (4 * BLOCK_NGRAMS)))
+    return stage(spark, rows.groupBy(batch).applyInPandas(multiply, "a long, b long"), "near-links")
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries whose column has another row, too."""
+    columns = entries.groupBy("column").agg(F.min("node").alias("one"), F.max("node").alias("two")).where("one <> two")
+    return entries.join(columns.select("column"), "column")
 
 
 def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> DataFrame:
@@ -134,31 +189,46 @@ def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> D
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     sets = NgramSets(n, percent, _common_words(docs))
-    described = docs.select("doc_id", _describe(F.col("text"), sets).alias("d")).select("doc_id", "d.*")
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    described = docs.select("doc_id", "text_key", _describe(F.col("text"), sets).alias("d")).select("doc_id", "text_key", "d.*")
     described = stage(spark, described.withColumn("node", F.xxhash64("set_id")), "ngram-sets")
 
     nodes = described.where("n_ngrams > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("first", "doc_id").alias("first"), F.first("n_ngrams").alias("n"))
-    entries = nodes.where("doc_id is not null").select(
-        F.struct("node", "n", F.size("first").alias("n_first"), F.element_at("first", -1).alias("last"), "doc_id").alias("row"),
-        F.explode("first").alias("ngram"))
-    columns = entries.groupBy("ngram").agg(F.min("row").alias("head"), F.max("row.node").alias("tail"))
-    columns = columns.where("head.node <> tail")
-    entries = stage(spark, entries.join(columns, "ngram").select("ngram", "row", "head"), "incidence")
-
-    heads = entries.where("row.node <> head.node").select(F.col("head").alias("a"), F.col("row").alias("b"))
-    links = _verified(docs, _overlapping(heads, percent), sets)
+        F.max("doc_id").alias("doc_id"), F.first("first").alias("first"), F.first("n_ngrams").alias("n"))
+    nodes = nodes.where("doc_id is not null")
+    entries = _shared(nodes.select("node", "n", F.explode("first").alias("column")))
+    # Alike sets are in the same class of sizes or in neighbouring ones, so each is put into its own and the next.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
+    entries = entries.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    entries = stage(spark, _shared(entries.select("node", "n", F.xxhash64("column", "class").alias("column"))), "incidence")
+
+    # A row's block is a part of its largest column.
+    weights = entries.groupBy("column").agg(F.sum(F.col("n") + ROW_NGRAMS).alias("weight"), F.min("node").alias("head"))
+    homes = entries.join(weights, "column").groupBy("node").agg(
+        F.max(F.struct("weight", "column", "head")).alias("home"))
+    part = F.pmod(F.hash("node"), F.ceil(F.col("home.weight") / BLOCK_NGRAMS))
+    blocks = stage(spark, homes.select("node", F.xxhash64("home.column", part).alias("block"), "home.head"), "blocks")
+
+    # The whole sets of these rows, each from one of the documents that have it.
+    source = described.where("doc_id is not null").join(blocks.select("node"), "node").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("of")).select("node", "of.*")
+    rows = docs.join(source, ["doc_id", "text_key"]).select("node", _whole_set(F.col("text"), sets).alias("ngrams"))
+    rows = stage(spark, rows.groupBy("node").agg(F.first("ngrams").alias("ngrams")), "whole-sets")
+
+    own = blocks.select(F.col("block").alias("product"), "node").union(blocks.select("block", "head")).distinct()
+    links = _links(rows, own, percent)
     groups = connected_components(links)
 
-    of_node = F.coalesce("component", "row.node")
-    grouped = entries.join(groups, F.col("row.node") == F.col("node"), "left").select("ngram", "row", of_node.alias("group"))
-    apart = grouped.groupBy("ngram").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one <> two")
-    open_entries = stage(spark, grouped.join(apart.select("ngram"), "ngram"), "open-incidence")
-    a, b = (open_entries.select("ngram", F.col("row").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
-    across = a.join(b, "ngram").where("a.node < b.node and group_a <> group_b")
-    more = _verified(docs, _overlapping(across, percent), sets)
-    if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    grouped = entries.join(blocks.select("node", "block"), "node").join(groups, "node", "left").select(
+        "column", "node", "block", F.coalesce("component", "node").alias("group"))
+    apart = grouped.groupBy("column").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one <> two")
+    grouped = stage(spark, grouped.join(apart.select("column"), "column"), "open-incidence")
+    others = grouped.groupBy("column", F.col("block").alias("other")).agg(
+        F.min("group").alias("one"), F.max("group").alias("two"))
+    across = grouped.join(others, "column").where("block <> other and (one <> group or two <> group)")
+    product = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("product")
+    more = _links(rows, across.select(product, "node").distinct(), percent)
+    groups = connected_components(links.union(more))
 
     placed = described.join(groups, "node", "left").withColumn(
         "group", F.when(F.col("n_ngrams") > 0, F.coalesce("component", "node")))
@@ -167,25 +237,6 @@ def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> D
         "doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, sets: NgramSets) -> DataFrame:
-    """The pairs whose whole sets are alike, as links ``a, b`` between nodes."""
-    spark = docs.sparkSession
-    pairs = stage(spark, pairs, "pairs")
-    if pairs.isEmpty():
-        return spark.createDataFrame([], "a long, b long")
-    wanted = pairs.select("a.node", "a.doc_id").union(pairs.select("b.node", "b.doc_id")).distinct()
-    # An id may have several texts; the node's is the one with its set.
-    own = F.xxhash64(_describe(F.col("text"), sets)["set_id"]) == F.col("node")
-    whole = docs.join(wanted, "doc_id").where(own).select("node", _whole_set(F.col("text"), sets).alias("ngrams"))
-    whole = stage(spark, whole, "whole-sets")
-    a, b = (whole.select(F.col("node").alias(x), F.col("ngrams").alias(f"ngrams_{x}")) for x in "ab")
-    both = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).join(a, "a").join(b, "b")
-    common = F.size(F.array_intersect("ngrams_a", "ngrams_b"))
-    union = F.size("ngrams_a") + F.size("ngrams_b") - common
-    links = both.where((common > 0) & (100 * common >= sets.percent * union)).select("a", "b").distinct()
-    return stage(spark, links, "near-links")
-
-
 def keep_one_of_each(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates, and of each group the one with the smallest ``doc_id``.
 
