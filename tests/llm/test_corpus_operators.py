@@ -92,7 +92,9 @@ def test_token_files_hold_what_the_library_encodes(docs, scratch):
     assert found == expected
 
 
-def test_ngram_join_finds_the_groups_of_all_pairs(docs, empty):
+@pytest.mark.parametrize("block_ngrams", [300, ngram_join.BLOCK_NGRAMS])
+def test_ngram_join_finds_the_groups_of_all_pairs(docs, empty, monkeypatch, block_ngrams):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block_ngrams)
     found = {r.doc_id: r for r in ngram_join.link_near_duplicates(docs).collect()}
     sets = {}
     for row in docs.where("doc_id is not null").collect():
