@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from trailspark.session import new_scratch_dir
 
+#: Lets Spark delete a job's shuffle files at its end, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table, replacing the old one with all its partitions, whatever the session's setting."""
@@ -47,10 +50,15 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several outputs: it is computed once, survives the loss
-    of executors, and cuts the lineage.
+    of executors, and cuts the lineage. The shuffle files behind it go as soon as it is written.
     """
     path = new_scratch_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
