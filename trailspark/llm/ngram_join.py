@@ -7,7 +7,7 @@ documents. Bounds that follow from the set sizes keep most pairs out of it and l
   entries of a row decide what it is compared with. N-grams of rare words come first in the order;
 * alike sets have similar sizes, so a column is cut into classes of similar rows.
 
-Rows with a column in common lie in one block where possible. A task gets the whole sets of one or two
+Rows with a column in common lie in one block where possible. A task gets the whole texts of one or two
 blocks, multiplies them, and returns only links that connect what it has found alike: never all pairs.
 Documents with equal sets are one row of the matrix.
 
@@ -52,8 +52,12 @@ class NgramSets:
         order = np.argsort(self.words)
         self.words, self.levels = self.words[order], common["level"].to_numpy(np.uint64)[order]
 
-    def of(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def of(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The set of each text. One with fewer than ``n`` words has them all as its only shingle."""
+        for i in range(0, len(texts), CHUNK_DOCS):
+            yield from self._of_chunk(texts.iloc[i:i + CHUNK_DOCS].tolist())
+
+    def _of_chunk(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         hashes, counts = hash_words(texts, NOT_SPACE)
         levels = np.zeros(len(hashes), np.uint64)
         if len(self.words):
@@ -110,24 +114,12 @@ def _set_id(ngrams: np.ndarray) -> str:
 def _describe(text: Column, sets: NgramSets) -> Column:
     @pandas_udf("n_ngrams long, set_id string, first array<long>")
     def describe(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for i in range(0, len(texts), CHUNK_DOCS):
-            for ngrams in sets.of(texts.iloc[i:i + CHUNK_DOCS].tolist()):
-                rows.append((len(ngrams), _set_id(ngrams), sets.first(ngrams).view(np.int64)))
+        rows = [(len(x), _set_id(x), sets.first(x).view(np.int64)) for x in sets.of(texts)]
         return pd.DataFrame(rows, columns=["n_ngrams", "set_id", "first"])
 
     return describe(text)
 
 
-def _whole_set(text: Column, sets: NgramSets) -> Column:
-    @pandas_udf("array<long>")
-    def whole(texts: pd.Series) -> pd.Series:
-        parts = (sets.of(texts.iloc[i:i + CHUNK_DOCS].tolist()) for i in range(0, len(texts), CHUNK_DOCS))
-        return pd.Series([ngrams.view(np.int64) for part in parts for ngrams in part], dtype=object)
-
-    return whole(text)
-
-
 def alike_rows(ngrams: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a block, the number of the first one that links lead to."""
     n_rows, sizes = len(ngrams), np.array([len(x) for x in ngrams])
@@ -152,24 +144,29 @@ def alike_rows(ngrams: list[np.ndarray], percent: int) -> np.ndarray:
         first = nearer
 
 
-def _links(rows: DataFrame, products: DataFrame, percent: int) -> DataFrame:
-    """Multiply the rows (``node``, ``ngrams``) that each of ``products`` (``product``, ``node``) takes, and
-    return links ``a, b`` that connect the alike ones."""
+def _links(rows: DataFrame, products: DataFrame, sets: NgramSets) -> DataFrame:
+    """Multiply the rows (``node``, ``n``, ``text``) that each of ``products`` (``product``, ``node``) takes,
+    and return links ``a, b`` that connect the alike ones.
+
+    Texts are sent to the products, and become sets there: packed, they take far less room than hashes.
+    """
     spark = rows.sparkSession
-    rows = stage(spark, products.join(rows, "node"), "products")
-    n_ngrams = rows.agg(F.sum(F.size("ngrams"))).first()[0] or 0
+    products = stage(spark, products, "products")
+    n_ngrams = products.join(rows.select("node", "n"), "node").agg(F.sum("n")).first()[0] or 0
 
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["product", "node"])
-        nodes, ngrams = rows["node"].to_numpy(), rows["ngrams"].tolist()
+        nodes, ngrams = rows["node"].to_numpy(), list(sets.of(rows["text"]))
         starts = np.flatnonzero(np.diff(rows["product"].to_numpy(), prepend=rows["product"].iloc[0] - 1))
-        first = np.concatenate([a + alike_rows(ngrams[a:b], percent) for a, b in zip(starts, [*starts[1:], len(rows)])])
+        first = np.concatenate([
+            a + alike_rows(ngrams[a:b], sets.percent) for a, b in zip(starts, [*starts[1:], len(rows)])])
         links = pd.DataFrame({"a": nodes[first], "b": nodes})
         return links[links["a"] != links["b"]]
 
     # Most products are small; several are sent to Python together.
     batch = F.pmod("product", F.lit(1 + n_ngrams // (4 * BLOCK_NGRAMS)))
-    return stage(spark, rows.groupBy(batch).applyInPandas(multiply, "a long, b long"), "near-links")
+    taken = products.join(rows.select("node", "text"), "node")
+    return stage(spark, taken.groupBy(batch).applyInPandas(multiply, "a long, b long"), "near-links")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
@@ -209,14 +206,14 @@ def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> D
     part = F.pmod(F.hash("node"), F.ceil(F.col("home.weight") / BLOCK_NGRAMS))
     blocks = stage(spark, homes.select("node", F.xxhash64("home.column", part).alias("block"), "home.head"), "blocks")
 
-    # The whole sets of these rows, each from one of the documents that have it.
+    # The text of each of these rows, from one of the documents that have its set.
     source = described.where("doc_id is not null").join(blocks.select("node"), "node").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("of")).select("node", "of.*")
-    rows = docs.join(source, ["doc_id", "text_key"]).select("node", _whole_set(F.col("text"), sets).alias("ngrams"))
-    rows = stage(spark, rows.groupBy("node").agg(F.first("ngrams").alias("ngrams")), "whole-sets")
+        F.min(F.struct("doc_id", "text_key")).alias("of"), F.first("n_ngrams").alias("n")).select("node", "n", "of.*")
+    texts = docs.groupBy("doc_id", "text_key").agg(F.first("text").alias("text"))
+    rows = stage(spark, texts.join(source, ["doc_id", "text_key"]).select("node", "n", "text"), "row-texts")
 
     own = blocks.select(F.col("block").alias("product"), "node").union(blocks.select("block", "head")).distinct()
-    links = _links(rows, own, percent)
+    links = _links(rows, own, sets)
     groups = connected_components(links)
 
     grouped = entries.join(blocks.select("node", "block"), "node").join(groups, "node", "left").select(
@@ -227,7 +224,7 @@ def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> D
         F.min("group").alias("one"), F.max("group").alias("two"))
     across = grouped.join(others, "column").where("block <> other and (one <> group or two <> group)")
     product = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("product")
-    more = _links(rows, across.select(product, "node").distinct(), percent)
+    more = _links(rows, across.select(product, "node").distinct(), sets)
     groups = connected_components(links.union(more))
 
     placed = described.join(groups, "node", "left").withColumn(
