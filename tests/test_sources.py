@@ -74,3 +74,16 @@ def test_overwriting_leaves_no_old_partitions(spark, scratch):
         write(rows.where("target = 1"), root)
         left = spark.read.parquet(root) if name == "label" else sinks.read_csv(spark, root)
         assert left.count() == 1
+
+
+def test_split_to_csv_keeps_every_value(spark, scratch):
+    # Made-up values that CSV files and folder names easily lose.
+    rows = spark.createDataFrame(
+        [("print", t, v, x) for t in ("letter", "Letter", " letter", "", "007")
+         for v, x in ((None, None), ("", float("nan")), (' a, "b" \n c\\', 0.1), (' a, "b" \n c\\', 0.1))] + [(None, "x", "y", 1.0)],
+        "use_case string, event_type string, note string, amount double")
+    root = os.path.join(scratch, "split")
+    schema = "use_case string, event_type string, note string, amount double"
+    back = sinks.split_to_csv(rows, root, ["use_case", "event_type"], schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
+    assert sinks.split_to_csv(rows.where("event_type = 'letter'"), root, ["use_case", "event_type"], schema).count() == 4

@@ -17,7 +17,9 @@ from trailspark.operators.validation import validate_touchpoints as validate
 from trailspark.plans.event_sql import COHORT_EVENTS_CTE
 from trailspark.session import new_scratch_dir
 from trailspark.sources import sinks
-from trailspark.sources.tables import USE_CASES, cohort_members, event_taxonomy, synthetic_journeys, touchpoints
+from trailspark.sources.tables import (
+    TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, USE_CASES, cohort_members, event_taxonomy, synthetic_journeys, touchpoints,
+)
 
 
 def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +70,12 @@ def split_events_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "use_case string, target int, n_rows bigint")
 
 
+def split_events_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the event log as one CSV table per use case and event type, and return what they hold."""
+    rows = touchpoints(spark, tables_dir).select(*TOUCHPOINT_COLUMNS).where(F.col("event_type").isNotNull())
+    return sinks.split_to_csv(rows, new_scratch_dir(spark, "events-by-type"), ["use_case", "event_type"], TOUCHPOINT_SCHEMA)
+
+
 def segment_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return syn.segment_moments(_cohort_rows(spark, tables_dir))
 

@@ -9,6 +9,8 @@ from trailspark.session import new_scratch_dir
 
 #: Lets Spark delete a job's shuffle files at its end, not when the driver next collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Stands for quoted empty text while a CSV file is parsed; Spark would make it null.
+EMPTY_TEXT = "\x00empty\x00"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -20,12 +22,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write CSV with a header; doubled quotes and microsecond timestamps survive a round trip."""
+    """Write CSV with a header; quotes, spaces, line breaks and microseconds survive a round trip."""
     writer = (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     )
     if partition_by:
@@ -36,6 +40,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
     reader = (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("emptyValue", EMPTY_TEXT)
         .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
     )
@@ -43,7 +49,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = No
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    return reader.csv(path).replace(EMPTY_TEXT, "")
 
 
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -67,6 +73,26 @@ def write_by_event_type(events: DataFrame, root: str) -> None:
     write_csv(events.where(F.col("event_type").isNotNull()), root, ["use_case", "event_type"])
 
 
+def split_to_csv(rows: DataFrame, root: str, by: list[str], schema: str) -> DataFrame:
+    """One CSV table per combination of the columns ``by``; returns the rows as read back.
+
+    The tables hold all columns, so a value that a folder name can't express, such as empty text,
+    is not lost. Fails if what was written differs from ``rows``.
+    """
+    folders = {c: f"{c}_table" for c in by}
+    write_csv(rows.select("*", *[F.col(c).alias(folder) for c, folder in folders.items()]), root, list(folders.values()))
+    back = read_csv(rows.sparkSession, root, schema).select(*rows.columns)
+    if _checksum(back) != _checksum(rows):
+        raise ValueError(f"the tables in {root} differ from the rows written")
+    return back
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes; nulls count with their column."""
+    row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))).first())
+
+
 def write_by_target(events: DataFrame, root: str) -> DataFrame:
     """One Parquet table per use case and label 0 or 1; other labels are dropped.
 
