@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A plain number after commas and spaces are removed: optional sign, digits, an optional
 # fraction and an optional exponent. Anything else (Unknown, n/a, currency signs, stray letters,
 # nan, inf) is not an amount.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ARTICLE_SEPARATOR = ", "
 
 

@@ -79,10 +79,10 @@ def journey_events(touchpoints: DataFrame, drop_null_type: bool = False) -> Data
 
 
 def cohort_keys(cohort_members: DataFrame) -> DataFrame:
-    """Distinct (use_case, journey_key) of the cohort; repeated keys count once."""
+    """The (use_case, journey_key) of the cohort, for semi joins: repeated keys may stay."""
     return cohort_members.select("use_case", "journey_key").where(
         F.col("journey_key").isNotNull() & F.col("use_case").isNotNull()
-    ).distinct()
+    )
 
 
 def cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFrame:

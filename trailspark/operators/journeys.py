@@ -173,10 +173,9 @@ def representative_customers(events: DataFrame) -> DataFrame:
     banded = counts.withColumn("band", band).where(F.col("band").isNotNull())
     w = Window.partitionBy("use_case", "band").orderBy(F.col("n_contracts").desc(), F.col("journey_key").asc())
     max_pos = max(max(p) for *_, p in BANDS)
-    # row_number with a bound lets Spark keep only the leading rows per group before shuffling.
-    ranked = banded.withColumn("position", (F.row_number().over(w) - 1).cast("int")).where(
-        F.col("position") <= max_pos
-    )
+    # A bound on the plain row number lets Spark keep only the leading rows per group before shuffling.
+    leading = banded.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= max_pos + 1)
+    ranked = leading.withColumn("position", (F.col("_n") - 1).cast("int"))
     keep = None
     for name, _, _, positions in BANDS:
         cond = (F.col("band") == name) & F.col("position").isin(*positions)
