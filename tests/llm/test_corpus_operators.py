@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -242,3 +243,44 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "a/LICENSE": ("MIT", "notice", None), "a/x.c": ("MIT", "inherited", "a/LICENSE"),
         "a/b/c/y.c": ("Apache-2.0", "inherited", "a/b/COPYING.txt"), "a/b/COPYING.txt": ("Apache-2.0", "notice", None),
         "z.c": (None, None, None), "a/b/own.c": ("CC-BY-4.0", "notice", None), None: (None, None, None)}
+
+
+GPL_HEADER = """/* frob.c - turns frobs
+ * Copyright (C) 2009 A. Writer. All rights reserved.
+ *
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ *
+ * You should have received a copy of the GNU General Public License
+ * along with this program; if not, write to the Free Software
+ * Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA.
+ */
+int frob(int x) { return x ^ 1; }
+"""
+
+
+def test_whole_licence_texts_and_headers_are_found(spark):
+    texts = Path(license_scan.__file__).with_name("license_texts")
+    holder = "Copyright (c) The Regents of the University of California.\nAll rights reserved.\n\n"
+    bsd = (texts / "BSD-3-Clause.txt").read_text().replace("the copyright holder nor", "the University nor")
+    bsd = bsd.replace("THE COPYRIGHT HOLDERS AND", "THE REGENTS AND").replace("THE COPYRIGHT HOLDER OR", "THE REGENTS OR")
+    files = {f"{name}/COPYING": (name, (texts / f"{name}.txt").read_text())
+             for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "BSD-2-Clause")}
+    files |= {
+        "bsd/LICENSE": ("BSD-3-Clause", holder + bsd), "gpl.c": ("GPL-2.0", GPL_HEADER),
+        "gpl3.c": ("GPL-3.0", GPL_HEADER.replace("either version 2", "either version 3")),
+        "lgpl.c": ("LGPL-2.1", GPL_HEADER.replace("version 2\n", "version 2.1\n").replace("GNU General", "GNU Lesser General")),
+        "wrapped.py": ("Apache-2.0", "# Licensed under the Apache\n# License, Version 2.0.\nx = 1"),
+        "both.py": ("MIT", "# All rights reserved.\n# Released under the MIT License."),
+        "reserved.py": ("LicenseRef-all-rights-reserved", "# Copyright 2020 A. Writer. All rights reserved.")}
+    frame = spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")
+    found = license_scan.scan_licenses(frame.union(spark.createDataFrame([("GPL-2.0/src/x.c", "int x;")], frame.schema)))
+    assert {r.path: r.license for r in found.collect()} == {
+        **{path: name for path, (name, _) in files.items()}, "GPL-2.0/src/x.c": "GPL-2.0"}

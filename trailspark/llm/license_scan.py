@@ -1,7 +1,8 @@
 """Licences of files: notices found by similarity to templates, then inherited from licence files.
 
-Every line of a file is held against short templates by the cosine of sparse TF-IDF vectors. A file with a
-notice of its own has that licence. Any other file has the licence of the nearest directory above it that
+A file is held against whole licence texts and standard headers, and where it has none of them, its lines and
+sentences against short notices, by the cosine of sparse TF-IDF vectors. "All rights reserved" counts only
+where no licence is found. A file with a notice of its own has that licence. Any other file has the licence of the nearest directory above it that
 has a licence file (``LICENSE``, ``LICENCE``, ``COPYING``, with any ending); directories are matched by
 joining each file's ancestor paths with the licence files' directories.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Notices as licences ask for them, by SPDX identifier.
+from trailspark.llm.license_passages import PassageMatcher, license_passages
+
+ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
+#: Notices of one sentence, by SPDX identifier.
 LICENSE_TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -32,10 +37,14 @@ LICENSE_TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 _TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+#: Frequent words of running text, in several languages.
+_EVERYDAY = frozenset("all and any are by code form in is mit of or person the this to under use v with without work".split())
+#: The end of a sentence, or a line without words, as between the paragraphs of a comment.
+_SENTENCE_END = re.compile(r"[.!?](?=\s|$)|\n[^\w\n]*(?=\n)")
 
 
 @dataclass(frozen=True)
@@ -63,44 +72,52 @@ class NoticeMatcher:
 
     @cached_property
     def anchors(self) -> re.Pattern[str]:
-        """Finds lines that can be similar enough. The lightest terms of a template, as long as together
-        they stay below the least cosine, can't make a match without one of its other terms."""
+        """Finds lines and sentences that can be similar enough. Some terms of a template, as long as together
+        they stay below the least cosine, can't make a match without one of its other terms. Everyday words
+        are the first to be left out, then the lightest of the others."""
         needed = set()
         for _, vector in self.vectors:
             left = self.least ** 2
-            for term in sorted(vector, key=lambda t: (vector[t], t)):
-                left -= vector[term] ** 2
-                if left <= 0:
+            for term in sorted(vector, key=lambda t: (0, -vector[t], t) if t in _EVERYDAY else (1, vector[t], t)):
+                if vector[term] ** 2 < left:
+                    left -= vector[term] ** 2
+                else:
                     needed.add(term)
         return re.compile(r"(?<![^\W_])(?:" + "|".join(map(re.escape, sorted(needed))) + r")(?![^\W_])")
 
-    def best(self, text: str | None) -> tuple[str | None, float | None, str | None]:
-        """Licence, cosine and line of the best match; the first of equal ones; nulls if there is none."""
-        found: tuple[str | None, float | None, str | None] = (None, None, None)
+    def best(self, text: str | None) -> tuple[str | None, float | None]:
+        """Licence and cosine of the best match among the lines and sentences; the first of equal ones; nulls
+        if there is none."""
+        found: tuple[str | None, float | None] = (None, None)
         lowered = (text or "").lower()
-        seen, at = set(), 0
-        while match := self.anchors.search(lowered, at):
-            start = lowered.rfind("\n", 0, match.start()) + 1
-            at = end if (end := lowered.find("\n", match.end())) >= 0 else len(lowered)
-            line = lowered[start:at]
-            if line in seen:
-                continue
-            seen.add(line)
-            vector = self.vector(line)
-            for name, template in self.vectors:
-                cosine = sum(w * vector.get(t, 0.0) for t, w in template.items())
-                if cosine >= self.least and cosine > (found[1] or 0.0) + 1e-9:
-                    found = (name, min(1.0, cosine), line.strip())
+        seen, ends = set(), None
+        for match in self.anchors.finditer(lowered):
+            if ends is None:
+                ends = [0, *(m.end() for m in _SENTENCE_END.finditer(lowered)), len(lowered)]
+            line_end = lowered.find("\n", match.end())
+            line = lowered.rfind("\n", 0, match.start()) + 1, line_end if line_end >= 0 else len(lowered)
+            after = bisect_right(ends, match.start(), hi=len(ends) - 1)
+            for passage in (line, (ends[after - 1], ends[after])):
+                if passage in seen:
+                    continue
+                seen.add(passage)
+                vector = self.vector(lowered[slice(*passage)])
+                for name, template in self.vectors:
+                    cosine = sum(w * vector.get(t, 0.0) for t, w in template.items())
+                    rank = name != ALL_RIGHTS_RESERVED, cosine - 1e-9
+                    if cosine >= self.least and rank > (found[0] not in (None, ALL_RIGHTS_RESERVED), found[1] or 0.0):
+                        found = (name, min(1.0, cosine))
         return found
 
 
 def notice_of(text: Column, templates: tuple[tuple[str, str], ...] = LICENSE_TEMPLATES, least: float = 0.75) -> Column:
-    """A struct of the ``license``, ``similarity`` and ``line`` of each text's notice; nulls without one."""
-    matcher = NoticeMatcher(templates, least)
+    """A struct of the ``license`` and ``similarity`` of each text's notice; nulls without one."""
+    passages, notices = PassageMatcher(license_passages(), least), NoticeMatcher(templates, least)
 
-    @pandas_udf("license string, similarity double, line string")
+    @pandas_udf("license string, similarity double")
     def best(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([matcher.best(t) for t in texts], columns=["license", "similarity", "line"])
+        whole = passages.best(texts.tolist())
+        return pd.DataFrame([w if w[0] else notices.best(t) for w, t in zip(whole, texts)], columns=["license", "similarity"])
 
     return best(text)
 
