@@ -161,6 +161,13 @@ def test_benchmark_matches_are_those_of_every_window(spark, docs, empty):
     assert decontaminate.remove_contaminated(empty, table).count() == 0
 
 
+def test_short_items_remove_no_documents(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "a clean text"), (2, "so " + passage)], "doc_id long, text string")
+    items = spark.createDataFrame([("short", "clean"), ("long", passage + " eleven")], "item_id string, text string")
+    assert [r.doc_id for r in decontaminate.remove_contaminated(docs, items).collect()] == [1]
+
+
 def test_prefix_hashes_compare_spans():
     a, b = fingerprints.PrefixHashes("xx the same text, then this"), fingerprints.PrefixHashes("the same text, then that")
     assert a.common_extension(3, b, 0) == len("the same text, then th")

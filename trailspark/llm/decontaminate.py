@@ -158,6 +158,9 @@ def matched_words(matches: Column) -> Column:
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, *, window: int = 10) -> DataFrame:
-    """The documents without a match, with their columns as they were."""
+    """The documents without a match of ``window`` words or more, with their columns as they were.
+
+    Whole items that are shorter don't count: their few words occur in unrelated text, too.
+    """
     found = find_benchmark_matches(docs.withColumn("_row", F.struct("*")), items, window=window)
-    return found.where(F.size("matches") == 0).select("_row.*")
+    return found.where(~F.exists("matches", lambda m: m["n_words"] >= window)).select("_row.*")
