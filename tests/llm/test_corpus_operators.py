@@ -112,6 +112,14 @@ def test_ngram_join_finds_the_groups_of_all_pairs(docs, empty, monkeypatch, bloc
     assert ngram_join.link_near_duplicates(empty).count() == 0
 
 
+def test_a_clean_text_stays_beside_a_copy_with_its_id(spark):
+    rng = random.Random(8)
+    one, other = _text(rng, 60), _text(rng, 60)
+    rows = [(1, one), (5, one + " more"), (5, other), (6, other + " more"), (None, one)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(1, one), (5, other), (None, one)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}

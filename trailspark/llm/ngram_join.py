@@ -175,14 +175,9 @@ def _shared(entries: DataFrame) -> DataFrame:
     return entries.join(columns.select("column"), "column")
 
 
-def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> DataFrame:
-    """Each document with the size of its n-gram set and its group of near-duplicates.
-
-    Words are separated by ASCII white space, and capitals A-Z count as small letters. Two documents are
-    linked if at least ``percent`` of the n-grams of both are common to both. Returns ``doc_id``,
-    ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to. Documents without
-    words are linked with nothing. Rows that share a ``doc_id`` are documents of their own.
-    """
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Each document's ``doc_id``, ``text_key`` and ``n_ngrams``, and the one ``kept`` (``doc_id``, ``text_key``) of
+    its group, null where no document of the group has an id or words."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     sets = NgramSets(n, percent, _common_words(docs))
@@ -229,16 +224,30 @@ def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> D
 
     placed = described.join(groups, "node", "left").withColumn(
         "group", F.when(F.col("n_ngrams") > 0, F.coalesce("component", "node")))
-    least = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(least, "group", "left").select(
-        "doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    least = placed.where("group is not null and doc_id is not null").groupBy("group").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("kept"))
+    return placed.join(least, "group", "left").select("doc_id", "text_key", "n_ngrams", "kept")
+
+
+def link_near_duplicates(docs: DataFrame, *, n: int = 3, percent: int = 90) -> DataFrame:
+    """Each document with the size of its n-gram set and its group of near-duplicates.
+
+    Words are separated by ASCII white space, and capitals A-Z count as small letters. Two documents are
+    linked if at least ``percent`` of the n-grams of both are common to both. Returns ``doc_id``,
+    ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to. Documents without
+    words are linked with nothing. Rows that share a ``doc_id`` are documents of their own.
+    """
+    return _grouped(docs, n, percent).select(
+        "doc_id", F.col("n_ngrams").alias("n_shingles"), F.coalesce("kept.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates, and of each group the one with the smallest ``doc_id``.
 
-    Rows that repeat both id and text are one document. Documents without an id stay.
+    Rows that repeat both id and text are one document; different texts with one id are judged on their own.
+    Documents without an id stay.
     """
-    groups = link_near_duplicates(docs, n=n, percent=percent)
-    later = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    groups = _grouped(docs, n, percent)
+    later = groups.where("doc_id <> kept.doc_id or text_key <> kept.text_key").select(
+        "doc_id", F.col("text_key").alias("_text_key")).distinct()
+    return docs.withColumn("_text_key", F.xxhash64("text")).join(later, ["doc_id", "_text_key"], "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
