@@ -1,7 +1,8 @@
 """Jobs that apply the corpus operators to whole tables.
 
 Each takes the session and a folder with the tables ``documents`` (``doc_id``, ``text``, ``lang``),
-``benchmark`` (``item_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``). Tokenizer files are read from
+``benchmark`` (``item_id``, ``text``), ``labels`` (``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``,
+``embedding``). Tokenizer files are read from
 the folder that the environment variable ``TOKENIZER_DIR`` names, unless a path is given.
 """
 
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.llm import (
-    decontaminate, fingerprints, language_id, line_dedup, ngram_join, token_files, toxicity, unigram_pieces,
+    decontaminate, fingerprints, language_id, line_dedup, ngram_join, one_bit_neighbors, token_files, toxicity,
+    unigram_pieces,
 )
 from trailspark.session import new_scratch_dir
 from trailspark.sources.tables import read_table
@@ -95,3 +97,10 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates: 90 % of all three-word shingles in common."""
     return ngram_join.link_near_duplicates(read_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    found = one_bit_neighbors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))

@@ -32,3 +32,12 @@ def open_mapped(path: str, dtype: str) -> np.ndarray:
         return np.memmap(inner, dtype, "r") if size else np.empty(0, dtype)
     with system.open_input_stream(inner) as source:
         return np.frombuffer(source.read(), dtype)
+
+
+def read_parquet_file(path: str, columns: list[str] | None = None):
+    """One Parquet file of a table, as an Arrow table."""
+    import pyarrow.parquet as pq
+
+    system, inner = _file_system(path)
+    with system.open_input_file(inner) as source:
+        return pq.ParquetFile(source).read(columns)
