@@ -12,6 +12,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trailspark.llm import (
@@ -68,7 +69,7 @@ def test_piece_search_finds_the_best_segmentation(pieces):
         return best[-1]
 
     for text in ("the thing and another", "Lower  case,  then some", " an unbelievable antidote"):
-        found = encoder.encode([text])[0]
+        found = encoder.encode(pa.array([text]))[0].values
         assert sum(pieces.scores[found]) == best_score(text)
 
 
@@ -78,9 +79,17 @@ def test_pieces_decode_to_the_text(docs, empty, pieces):
     assert unigram_pieces.encode_and_verify(empty, pieces).count() == 0
 
 
+def test_token_files_of_no_documents(empty, scratch):
+    shards = token_files.write_token_files(empty, scratch + "/none", _file("byte_bpe_50k.json").decode())
+    assert token_files.describe_token_files(shards, scratch + "/none").count() == 0
+
+
 def test_token_files_hold_what_the_library_encodes(docs, scratch):
     from tokenizers import Tokenizer
 
+    special = ["a  <|endoftext|>", "<|endoftext|> b c<|endoftext|>  d", "a \u3000b \u00a0 c", "\n x\t y \r\n", "é é  ê \u2003 z"]
+    docs = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(
+        [(900 + i, t) for i, t in enumerate(special)], "doc_id long, text string"))
     source = _file("byte_bpe_50k.json").decode()
     shards = token_files.write_token_files(docs, scratch + "/tokens", source)
     found = sorted(map(tuple, token_files.describe_token_files(shards, scratch + "/tokens").collect()), key=lambda r: r[1])

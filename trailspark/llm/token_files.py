@@ -13,8 +13,8 @@ never rewritten. The shard table, one small row per shard, is what makes a folde
 that runs again writes files under a new name, and only the files of the attempt that Spark accepted
 are in the table.
 
-Encoding goes through the ``tokenizers`` library. Byte-level BPE never joins text across a single
-space between two visible characters, so texts are cut there and each distinct piece is encoded once.
+Encoding goes through the ``tokenizers`` library. Byte-level BPE works on words, numbers,
+punctuation and white space apart, so texts are cut at such places and each distinct part is encoded once.
 """
 
 from __future__ import annotations
@@ -23,63 +23,77 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.llm.shared_files import open_mapped, write_file
+from trailspark.llm.word_ids import WordIds, text_bytes, text_slices
 
 SHARD_SCHEMA = "shard string, first_doc long, n_docs long, n_tokens long, ids_type string"
-_EDGE = re.compile(r"(?<=\S) (?=\S)")
-_SPACES = re.compile(r"^\s|\s\s|\s$|[^\S \n]")
-MAX_CACHED_PIECES = 1_000_000
+#: First bytes of the UTF-8 characters that may be white space: ASCII controls and the space, and U+0085 to U+3000.
+_MAYBE_SPACE = [*range(33), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, each distinct piece of text once.
+class TokenEncoder:
+    """Encodes texts with a byte-level BPE tokenizer file, each distinct word once.
 
-    ``end_id`` is appended to every document. The strings of special tokens in a text are ordinary
-    text. The cache is emptied when it is full; that changes the speed only.
+    ``end_id`` is appended to every document. The strings of special tokens in a text become these tokens, as
+    the library has it.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
         self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self.type_code = "H" if self.dtype.itemsize == 2 else "I"
-        self.end = np.array([end_id], self.dtype).tobytes()
-        self.cache: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text and the end id, as bytes of ``dtype``; a null text is empty."""
-        split = [_EDGE.split(t) if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        if len(self.cache) > MAX_CACHED_PIECES:
-            self.cache.clear()
-        new = list(set().union(*[pieces[1:] for pieces in split]) - self.cache.keys())
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            for piece, ids in zip(part, self._encode_batch([" " + piece for piece in part])):
-                self.cache[piece] = ids
-        first = self._encode_batch([pieces[0] for pieces in split])
-        return [b"".join([ids, *map(self.cache.__getitem__, pieces[1:]), self.end]) for ids, pieces in zip(first, split)]
-
-    def _encode_batch(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.type_code, e.ids).tobytes() for e in encoded]
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)")
+        self.visible = np.ones(256, bool)
+        self.visible[_MAYBE_SPACE] = False
+        self.letter = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
+        self.ends_letters = np.array([32 < c < 127 and not chr(c).isalpha() for c in range(256)])
+        self.words = WordIds(self._word_starts, self._encode_words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and each text's number of ids; a null text is empty."""
+        ids, starts = self.words.ids_of(*text_bytes(texts))
+        sizes = np.diff(starts)
+        out = np.full(len(ids) + len(sizes), self.end_id, self.dtype)
+        out[np.arange(len(ids)) + np.repeat(np.arange(len(sizes)), sizes)] = ids
+        return out, sizes + 1
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """A part begins at a space in front of a visible character, at a single line break between two of them
+        and after it, and where ASCII letters end; not within a special token or at the space in front of one."""
+        starts = np.zeros(len(data), bool)
+        visible = self.visible[data]
+        starts[:-1] = (data[:-1] == ord(" ")) & visible[1:]
+        starts[1:] |= self.letter[data[:-1]] & self.ends_letters[data[1:]]
+        line_break = np.flatnonzero((data[1:-1] == ord("\n")) & visible[:-2] & visible[2:]) + 1
+        starts[line_break] = starts[line_break + 1] = True
+        for token in self.special.finditer(data):
+            starts[max(0, token.start() - 1)] = False
+            starts[token.start() + 1:token.end()] = False
+        return starts
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).to_pylist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.int32, sizes.sum()), np.append(0, np.cumsum(sizes))
 
 
 @lru_cache(maxsize=1)
-def piece_encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
-    """The encoder of this process; its pieces stay known from one task to the next."""
+def token_encoder(tokenizer_json: str, end_id: int) -> TokenEncoder:
+    """The encoder of this process; its words stay known from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return PieceEncoder(tokenizer_json, end_id)
+    return TokenEncoder(tokenizer_json, end_id)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = 0, *,
@@ -92,33 +106,31 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """
     spark = docs.sparkSession
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = piece_encoder(tokenizer_json, end_id)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = token_encoder(tokenizer_json, end_id)
         name = uuid.uuid4().hex
-        doc_ids: list[int] = []
-        lengths: list[int] = []
+        doc_ids, lengths = [np.empty(0, "<i8")], [np.zeros(1, np.int64)]
         with write_file(f"{folder}/{name}.ids") as out:
             for batch in batches:
-                for start in range(0, len(batch), 256):
-                    part = batch.iloc[start:start + 256]
-                    for ids in encoder.encode(part["text"].tolist()):
-                        out.write(ids)
-                        lengths.append(len(ids) // encoder.dtype.itemsize)
-                    doc_ids.extend(part["doc"].tolist())
-        if not doc_ids:
+                doc_ids.append(batch.column(0).to_numpy())
+                for texts in text_slices(batch.column(1)):
+                    ids, sizes = encoder.encode(texts)
+                    out.write(ids.tobytes())
+                    lengths.append(sizes)
+        doc_ids, offsets = np.concatenate(doc_ids).astype("<i8"), np.cumsum(np.concatenate(lengths)).astype("<u8")
+        if not len(doc_ids):
             return
-        offsets = np.zeros(len(lengths) + 1, "<u8")
-        np.cumsum(lengths, out=offsets[1:])
-        for suffix, values in (("offsets", offsets), ("docs", np.array(doc_ids, "<i8"))):
+        for suffix, values in (("offsets", offsets), ("docs", doc_ids)):
             with write_file(f"{folder}/{name}.{suffix}") as out:
                 out.write(values.tobytes())
-        yield pd.DataFrame({"shard": [name], "first_doc": [doc_ids[0]], "n_docs": [len(doc_ids)],
-                            "n_tokens": [int(offsets[-1])], "ids_type": [encoder.dtype.str]})
+        yield pa.RecordBatch.from_pylist([{
+            "shard": name, "first_doc": int(doc_ids[0]), "n_docs": len(doc_ids), "n_tokens": int(offsets[-1]),
+            "ids_type": encoder.dtype.str}])
 
     ordered = (docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("doc"),
                            F.col(text_col).alias("text"))
                .repartitionByRange("doc").sortWithinPartitions("doc", "text"))
-    ordered.mapInPandas(write, SHARD_SCHEMA).write.parquet(f"{folder}/shards")
+    ordered.mapInArrow(write, SHARD_SCHEMA).write.parquet(f"{folder}/shards")
     return read_shard_table(spark, folder)
 
 

@@ -6,29 +6,30 @@ trie lists the pieces that begin at each character, and each place in the text k
 A character that no piece covers is written as one piece per UTF-8 byte. Of equally good segmentations,
 the one whose last piece is longest is taken.
 
-No piece continues from another character into a marker, so a text can be cut in front of its markers
-and each cut solved alone. Different cuts are solved once, many at a time, in arrays.
+Between two bytes that no piece has side by side, such as a letter and the next word's marker, a text can be
+cut and each part solved alone. Different parts are solved once, many at a time, in arrays. In these, a marker
+is a single byte, that of the space it stands for.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from trailspark.llm.word_ids import WordIds, gather, text_bytes, text_slices
 
 MARKER = "▁"
-_CUT = re.compile("(?<=[^ ▁])[ ▁]")
-_RUN = re.compile("^ |  | $|▁")
+_SPACE = ord(" ")
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
-MAX_CACHED_WORDS = 1_000_000
 #: Cuts of more bytes are searched one by one, so that the arrays for the others stay small.
 LONG_WORD_BYTES = 96
 
@@ -133,14 +134,12 @@ class PieceModel:
                 byte_ids[value] = len(pieces)
                 text = bytes([value])
             elif kind in (_NORMAL, _USER_DEFINED):
-                searchable[text] = len(pieces)
+                searchable[text.replace(MARKER.encode(), b" ")] = len(pieces)
             else:
                 text = b""
             pieces.append(text)
         if (byte_ids < 0).any():
             raise ValueError("the model has no byte pieces")
-        if any(MARKER in text.decode().lstrip(MARKER) for text in searchable):
-            raise ValueError("a piece of the model goes on into another word")
         return cls(hashlib.sha256(model_file).hexdigest(), tuple(pieces), np.array(scores), byte_ids, DoubleArrayTrie.build(searchable))
 
 
@@ -151,29 +150,51 @@ class PieceEncoder:
         self.model = model
         searchable = model.trie.value[model.trie.value >= 0]
         self.unknown_score = float(model.scores[searchable].min()) - 10.0
-        self.cache: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The piece ids of each text; none for a null or empty text."""
-        cuts = [[] if not t else _CUT.split(t) if _RUN.search(t) else t.split(" ") for t in texts]
-        if len(self.cache) > MAX_CACHED_WORDS:
-            self.cache.clear()
-        new = list(set().union(*cuts) - self.cache.keys())
-        encoded = [(MARKER + w.replace(" ", MARKER)).encode("utf-8", "replace") for w in new]
-        short = [i for i, w in enumerate(encoded) if len(w) <= LONG_WORD_BYTES]
-        for start in range(0, len(short), 50_000):
-            part = short[start:start + 50_000]
-            for i, ids in zip(part, self._search([encoded[i] for i in part])):
-                self.cache[new[i]] = ids
-        long = {new[i]: self._search([w])[0] for i, w in enumerate(encoded) if len(w) > LONG_WORD_BYTES}
-        found = self.cache.__getitem__ if not long else lambda w: long[w] if w in long else self.cache[w]
-        return [np.frombuffer(b"".join(map(found, words)), "<i4") for words in cuts]
-
-    def _search(self, words: list[bytes]) -> list[bytes]:
-        """The best segmentation of each word, as little-endian ids."""
+        self.joined = np.zeros(1 << 16, bool)
+        for i in np.unique(model.trie.value[model.trie.value >= 0]):
+            piece = np.frombuffer(model.pieces[i].replace(MARKER.encode(), b" "), np.uint8)
+            self.joined[piece[:-1].astype(np.uint16) << 8 | piece[1:]] = True
+        self.words = WordIds(self._word_starts, self._encode_words)
+        texts = [p.replace(MARKER.encode(), b" ") for p in model.pieces]
+        self.piece_sizes = np.array([len(t) for t in texts])
+        self.piece_starts = np.cumsum(self.piece_sizes) - self.piece_sizes
+        self.piece_bytes = np.frombuffer(b"".join(texts), np.uint8)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The piece ids of each text, as lists; none for a null or empty text."""
+        data, offsets = text_bytes(self._with_markers(texts))
+        ids, starts = self.words.ids_of(data, offsets)
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
+
+    @staticmethod
+    def _with_markers(texts: pa.Array) -> pa.Array:
+        """Texts with markers as spaces and one more in front, where there is a text."""
+        texts = pc.fill_null(pc.replace_substring(texts, MARKER, " "), "")
+        return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """A word begins at every character that no piece joins to the byte before it."""
+        starts = (data & 0xC0) != 0x80
+        starts[1:] &= ~self.joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return starts
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.diff(offsets)
+        short = lengths <= LONG_WORD_BYTES
+        groups = [np.flatnonzero(short), *np.flatnonzero(~short)[:, None]]
+        found, sizes = [], np.zeros(len(lengths), np.int64)
+        for words in groups:
+            if len(words):
+                ids, sizes[words] = self._search(gather(data, offsets[words], lengths[words]), lengths[words])
+                found.append(ids)
+        order = np.concatenate(groups)
+        starts = np.zeros(len(lengths), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return gather(np.concatenate(found), starts, sizes), np.append(0, np.cumsum(sizes))
+
+    def _search(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the best segmentation of each word, one after another, and their numbers."""
         trie, scores = self.model.trie, self.model.scores
-        data = np.frombuffer(b"".join(words), np.uint8)
-        lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths)
         offset = np.arange(len(data)) - np.repeat(ends - lengths, lengths)
         word_end = np.repeat(ends, lengths)
@@ -206,7 +227,7 @@ class PieceEncoder:
 
         # Viterbi: all words take the step from their k-th byte together. ``best[e]`` is for the place
         # after byte e; a place that ends a word is also where the next begins, at score 0.
-        order = np.argsort(offset[begin], kind="stable")
+        order = np.argsort(offset[begin].astype(np.min_scalar_type(int(lengths.max()))), kind="stable")
         begin, end, piece, score = begin[order], end[order], piece[order], score[order]
         groups = np.searchsorted(offset[begin], np.arange(int(lengths.max(initial=0)) + 1))
         best, came, by = np.full(len(data), -np.inf), np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
@@ -234,13 +255,19 @@ class PieceEncoder:
         which = np.repeat(np.arange(len(last)), sizes)[spelled]
         out[spelled] = self.model.byte_ids[data[came[last[which]] + spelled - before[which]]]
         upto = np.append(0, np.cumsum(sizes))[np.searchsorted(last, ends)]
-        flat = out.astype("<i4").tobytes()
-        return [flat[4 * a:4 * b] for a, b in zip([0, *upto[:-1].tolist()], upto.tolist())]
+        return out, np.diff(upto, prepend=0)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a list of ids: bytes joined, markers as spaces, without the one put in front."""
-        text = b"".join(map(self.model.pieces.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text.replace(MARKER, " ").removeprefix(" ")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts of lists of ids: pieces joined, markers as spaces, without the one put in front."""
+        flat, starts = ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+        sizes = self.piece_sizes[flat]
+        data = gather(self.piece_bytes, self.piece_starts[flat], sizes)
+        offsets = np.append(0, np.cumsum(sizes))[starts]
+        begins = offsets[:-1][np.diff(offsets) > 0]
+        in_front = np.zeros(len(data) + 1, np.int64)
+        in_front[begins[data[begins] == _SPACE]] = 1
+        data, offsets = data[in_front[:-1] == 0], offsets - np.append(0, np.cumsum(in_front))[offsets]
+        return pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -254,34 +281,20 @@ def _encoder(model: PieceModel) -> PieceEncoder:
     return _ENCODERS[model.digest]
 
 
-def encode_pieces(text: Column, model: PieceModel) -> Column:
-    """The piece ids of a text column, as ``array<int>``; empty for null and empty texts."""
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(model)
-        parts = [encoder.encode(texts.iloc[i:i + 256].tolist()) for i in range(0, len(texts), 256)]
-        return pd.Series([ids for part in parts for ids in part], dtype=object)
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model: PieceModel) -> Column:
-    """The text of a column of piece ids; null for null."""
-    @pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        encoder = _encoder(model)
-        return pd.Series([None if ids is None else encoder.decode(np.asarray(ids)) for ids in lists], dtype=object)
-
-    return decode(ids)
-
-
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Encode every document and decode it again.
 
     Returns ``doc_id``, ``piece_ids``, ``n_pieces`` and ``restored``: whether the decoded text equals
     the document's (a null text counts as empty). The marker character itself decodes as a space.
     """
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "piece_ids", encode_pieces(F.col("text"), model))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          (decode_pieces(F.col("piece_ids"), model) == F.col("text")).alias("restored"))
+    @arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, found = _encoder(model), []
+        for part in text_slices(texts):
+            ids = encoder.encode(part)
+            restored = pc.equal(encoder.decode(ids), pc.fill_null(part, "").cast(pa.large_string()))
+            found.append(pa.StructArray.from_arrays([ids, restored], ["ids", "restored"]))
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("restored", pa.bool_())]))
+
+    encoded = docs.select("doc_id", encode("text").alias("found"))
+    return encoded.select("doc_id", F.col("found.ids").alias("piece_ids"), F.size("found.ids").alias("n_pieces"), "found.restored")
