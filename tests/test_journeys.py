@@ -1,7 +1,8 @@
 import pytest
 
-from trailspark.operators.journey_order import CHUNK_ROWS_CONF
+from trailspark.operators import journey_order
 from trailspark.plans import journeys as pj
+from trailspark.sources.sinks import stage
 from trailspark.testing import assert_same_rows, duckdb_frame
 
 CASES = [
@@ -30,14 +31,27 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same_rows(job(spark, tables), duckdb_frame(tables, sql))
 
 
-@pytest.mark.parametrize("job,sql", [CASES[3], CASES[4], CASES[13]], ids=["next_event", "transition_counts", "live_extract"])
-def test_large_journeys_are_chunked_without_changing_results(spark, odd_dir, job, sql):
-    # A tiny chunk size forces the split-and-stitch path for many journeys.
-    spark.conf.set(CHUNK_ROWS_CONF, "40")
+def test_a_long_journey_spreads_over_ranges(spark, monkeypatch):
+    """One journey with most events fills many ranges, and no pair is lost between them or between batches."""
+    rows = [("print", "long" if i % 10 else f"j{i % 70}", None if i % 97 == 0 else i // 3, i, f"t{i % 7}") for i in range(6000)]
+    events = spark.createDataFrame(rows, "use_case string, journey_key string, at long, event_id long, event_type string").selectExpr(
+        "use_case", "journey_key", "event_id", "event_type", "timestamp_ntz'2021-01-01' + make_dt_interval(0, 0, 0, at) event_ts")
+    ranges = []
+    monkeypatch.setattr(journey_order, "stage", lambda spark, df, purpose: ranges.append(stage(spark, df, purpose)) or ranges[-1])
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
-        assert_same_rows(job(spark, odd_dir), duckdb_frame(odd_dir, sql))
+        found = {r.event_id: r.next_event_type for r in journey_order.with_next_event(events).collect()}
+        parts = ranges[0].where("journey_key = 'long'").groupBy("_range").count().collect()
     finally:
-        spark.conf.unset(CHUNK_ROWS_CONF)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    ordered = sorted(rows, key=lambda r: (r[1], r[2] is None, r[2] or 0, r[3]))
+    assert found == {a[3]: b[4] if b and a[1] == b[1] else None for a, b in zip(ordered, [*ordered[1:], None])}
+    assert len(parts) > 6 and max(r["count"] for r in parts) < 1500
 
 
 def test_transitions_sum_law(spark, odd_dir):

@@ -52,9 +52,3 @@ def nan_to_null(col: str | Column) -> Column:
     """NaN becomes null, so aggregates skip it like any other missing value."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
-def ts_micros(col: str | Column) -> Column:
-    """Microseconds since the epoch of a timestamp without zone."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.unix_micros(c.cast("timestamp"))

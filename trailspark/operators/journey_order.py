@@ -1,161 +1,84 @@
-"""Journey order without a single-task journey.
-
-Many jobs need each journey's events in time order (``event_ts`` nulls last, then
-``event_id``): next-event types, transitions, sequence numbers. The obvious
-``Window.partitionBy(journey).orderBy(...)`` puts a whole journey into one task, and one journey
-may hold a large share of all events. Here a journey is cut into *chunks*: contiguous ranges of
-journey order, each small enough for one task. Windows run per chunk; the few rows at chunk
-edges are then stitched using a table with one row per chunk.
-
-Chunks come from per-journey statistics of the input. Journeys with at most ``rows_per_chunk``
-rows form one chunk. Larger journeys are cut into equal-width ranges of event time (and rows
-without a time into equal-width ranges of ``event_id``, their order among themselves). The number
-of large journeys is at most ``rows / rows_per_chunk``, so their statistics table is small and is
-broadcast only after its row count has been checked; beyond the limit a shuffled join is used.
-Rows sharing one timestamp always share a chunk.
+"""Journey order: what follows an event within its journey.
+
+The obvious ``Window.partitionBy(journey).orderBy(...)`` puts a whole journey into one task, and one journey may
+hold a large share of all events. Here all events are sorted once, by journey and time, over ranges of about equal
+size: a long journey simply fills several of them. Each task looks at its range from front to back, and where a
+journey goes on in the next range, that range's first event is handed to the one before.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from trailspark.sources.sinks import stage
 
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
-CHUNK_ROWS_CONF = "spark.trailspark.journeyChunkRows"
-MAX_BROADCAST_CHUNK_KEYS = 200_000
-NULL_TS_CHUNK_BASE = 1 << 40
-UNCHUNKED = -1  # the chunk number of journeys small enough to stay whole
 
 def journey_order() -> list[Column]:
     """Journey order: event time ascending with nulls last, then event id."""
     return [F.col("event_ts").asc_nulls_last(), F.col("event_id").asc()]
 
 
-def ts_micros(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), c)
-
-
 def order_struct() -> Column:
     """A struct whose natural order is journey order (min over it picks the first event)."""
     return F.struct(F.col("event_ts").isNull().alias("ts_null"), F.col("event_ts").alias("ts"),
                     F.col("event_id").alias("id"))
 
 
-def _all_not_null(cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
-def _rows_per_chunk(df: DataFrame, rows_per_chunk: int | None) -> int:
-    if rows_per_chunk:
-        return int(rows_per_chunk)
-    value = df.sparkSession.conf.get(CHUNK_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_ROWS_PER_CHUNK
-
+def with_next_event(events: DataFrame, keys: list[str] | None = None, order: list[Column] | None = None,
+                    value: str = "event_type", out: str = "next_event_type") -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same journey in journey order (null at the end).
 
-@dataclass
-class Chunked:
-    """Rows with a ``_chunk`` column, and the large-journey table (None when there is none)."""
-
-    rows: DataFrame
-    large: DataFrame | None
-    broadcast_ok: bool = True
-
-    def small_side(self, df: DataFrame) -> DataFrame:
-        """Broadcast a per-chunk table only when the large-journey count was within the limit."""
-        return F.broadcast(df) if self.broadcast_ok else df
-
-
-def assign_chunks(events: DataFrame, keys: list[str], rows_per_chunk: int | None = None,
-                  stats_source: DataFrame | None = None) -> Chunked:
-    """Add ``_chunk``: a number that grows with journey order and bounds rows per chunk.
-
-    ``stats_source`` may be a cheaper superset of the rows (for example the raw input before
-    deduplication) to size the chunks from; any per-journey constants keep chunks contiguous.
+    ``keys`` name a journey and ``order`` its order, by default :func:`journey_order`; both must make the order of
+    all rows total. The sorted rows are written once and read back, because Spark chooses the ranges by sampling
+    and might choose others if it sorted again.
     """
-    limit = _rows_per_chunk(events, rows_per_chunk)
-    source = stats_source if stats_source is not None else events
-    us = ts_micros("event_ts")
-    stats = (
-        source.where(_all_not_null(keys))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count("event_ts").alias("_n_ts"),
-            F.min(us).alias("_ts_lo"),
-            F.max(us).alias("_ts_hi"),
-            F.min(F.when(F.col("event_ts").isNull(), F.col("event_id"))).alias("_id_lo"),
-            F.max(F.when(F.col("event_ts").isNull(), F.col("event_id"))).alias("_id_hi"),
-        )
-        .where(F.col("_n") > limit)
-    )
-    large = stats.select(
-        *keys,
-        "_ts_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_ts_hi") - F.col("_ts_lo") + 1) * F.lit(limit) / F.greatest(F.col("_n_ts"), F.lit(1)))).cast("long").alias("_ts_width"),
-        "_id_lo",
-        F.greatest(F.lit(1), F.ceil((F.col("_id_hi") - F.col("_id_lo") + 1) * F.lit(limit) / F.greatest(F.col("_n") - F.col("_n_ts"), F.lit(1)))).cast("long").alias("_id_width"),
-    )
-    n_large = large.count()
-    if n_large == 0:
-        return Chunked(events.withColumn("_chunk", F.lit(UNCHUNKED).cast("long")), None)
-    large = large.persist()
-    side = F.broadcast(large) if n_large <= MAX_BROADCAST_CHUNK_KEYS else large
-    joined = events.join(side, keys, "left")
-    chunk = (
-        F.when(F.col("_ts_width").isNull(), F.lit(UNCHUNKED))
-        .when(F.col("event_ts").isNotNull(), F.floor((us - F.col("_ts_lo")) / F.col("_ts_width")))
-        .otherwise(F.lit(NULL_TS_CHUNK_BASE) + F.floor((F.col("event_id") - F.col("_id_lo")) / F.col("_id_width")))
-        .cast("long")
-    )
-    rows = joined.withColumn("_chunk", chunk).drop("_ts_lo", "_ts_width", "_id_lo", "_id_width")
-    return Chunked(rows, large, n_large <= MAX_BROADCAST_CHUNK_KEYS)
-
-
-def with_next_event(events: DataFrame, keys: list[str] | None = None, rows_per_chunk: int | None = None,
-                    stats_source: DataFrame | None = None, value: str = "event_type",
-                    out: str = "next_event_type") -> DataFrame:
-    """Add ``out``: ``value`` of the next row of the same journey in journey order (null at the end)."""
-    keys = keys or ["use_case", "journey_key"]
-    chunked = assign_chunks(events, keys, rows_per_chunk, stats_source)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*journey_order())
-    rows = chunked.rows.withColumn(out, F.lead(value).over(w)).withColumn(
-        "_has_next", F.lead(F.lit(True)).over(w).isNotNull()
-    )
-    if chunked.large is None:
-        return rows.drop("_chunk", "_has_next")
-    # The last row of a chunk takes the first value of the journey's next chunk.
-    firsts = (
-        chunked.rows.where(F.col("_chunk") != UNCHUNKED)
-        .groupBy(*keys, "_chunk")
-        .agg(F.min_by(F.col(value), order_struct()).alias("_first_value"))
-    )
-    wc = Window.partitionBy(*keys).orderBy("_chunk")
-    edges = firsts.select(*keys, "_chunk", F.lead("_first_value").over(wc).alias("_edge_next"),
-                          F.lead(F.lit(True)).over(wc).isNotNull().alias("_edge_has"))
-    stitched = rows.join(chunked.small_side(edges), keys + ["_chunk"], "left")
-    return stitched.withColumn(
-        out, F.when(F.col("_has_next"), F.col(out)).otherwise(F.col("_edge_next"))
-    ).drop("_chunk", "_has_next", "_edge_next", "_edge_has")
-
-
-def with_journey_seq(events: DataFrame, keys: list[str] | None = None, rows_per_chunk: int | None = None,
-                     out: str = "seq") -> DataFrame:
-    """Add ``out``: 1-based position of the row in its journey order."""
     keys = keys or ["use_case", "journey_key"]
-    chunked = assign_chunks(events, keys, rows_per_chunk)
-    w = Window.partitionBy(*keys, "_chunk").orderBy(*journey_order())
-    rows = chunked.rows.withColumn("_local_seq", F.row_number().over(w))
-    if chunked.large is None:
-        return rows.withColumn(out, F.col("_local_seq").cast("long")).drop("_chunk", "_local_seq")
-    sizes = chunked.rows.where(F.col("_chunk") != UNCHUNKED).groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
-    wc = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_chunk", F.coalesce(F.sum("_size").over(wc), F.lit(0)).alias("_offset"))
-    return rows.join(chunked.small_side(offsets), keys + ["_chunk"], "left").withColumn(
-        out, (F.col("_local_seq") + F.coalesce(F.col("_offset"), F.lit(0))).cast("long")
-    ).drop("_chunk", "_local_seq", "_offset")
+    order = [*[F.col(k).asc() for k in keys], *(order or journey_order())]
+    ranges = events.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
+    schema = StructType([*ranges.schema, StructField(out, events.schema[value].dataType),
+                         StructField("_first", BooleanType()), StructField("_last", BooleanType())])
+    rows = stage(events.sparkSession, ranges.mapInArrow(
+        lambda batches: _followed(batches, keys, value, out), schema), "ordered-events")
+
+    # One row per range: its first event, for the last row of the range before.
+    firsts = rows.where("_first").select("_range", F.struct(*keys).alias("_journey"), F.col(value).alias("_value"))
+    by_range = Window.orderBy("_range")
+    following = firsts.select("_range", F.lead("_journey").over(by_range).alias("_journey"), F.lead("_value").over(by_range).alias("_value"))
+    goes_on = F.col("_last") & F.struct(*keys).eqNullSafe(F.col("_journey"))
+    joined = rows.join(F.broadcast(following), "_range", "left")
+    return joined.withColumn(out, F.when(goes_on, F.col("_value")).otherwise(F.col(out))).select(*events.columns, out)
+
+
+def _followed(batches: Iterator[pa.RecordBatch], keys: list[str], value: str, out: str) -> Iterator[pa.RecordBatch]:
+    """The sorted rows of a range with the next row's ``value`` if it is of the same journey, and marks on the first and
+    last row. A batch waits for the first row of the next one."""
+    def followed(batch: pa.RecordBatch, after: pa.RecordBatch | None, first: bool) -> pa.RecordBatch:
+        n = len(batch)
+
+        def next_values(name: str) -> pa.Array:
+            column = batch.column(name)
+            return pa.concat_arrays([column.slice(1), after.column(name).slice(0, 1) if after else pa.nulls(1, column.type)])
+
+        same = pa.array([True] * (n - 1) + [after is not None])
+        for key in keys:
+            here, there = batch.column(key), next_values(key)
+            same = pc.and_(same, pc.if_else(here.is_null(), there.is_null(), pc.fill_null(pc.equal(here, there), False)))
+        following = pc.if_else(same, next_values(value), pa.nulls(n, batch.column(value).type))
+        marks = [pa.array([first] + [False] * (n - 1)), pa.array([False] * (n - 1) + [after is None])]
+        return pa.RecordBatch.from_arrays([*batch.columns, following, *marks], [*batch.schema.names, out, "_first", "_last"])
+
+    waiting, first = None, True
+    for batch in batches:
+        if len(batch):
+            if waiting:
+                yield followed(waiting, batch, first)
+                first = False
+            waiting = batch
+    if waiting:
+        yield followed(waiting, None, first)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.keys import nan_to_null
-from trailspark.operators.journey_order import order_struct, with_journey_seq, with_next_event
+from trailspark.operators.journey_order import journey_order, order_struct, with_next_event
 from trailspark.operators.ranking import ordered_index
 
 KEYS = ["use_case", "journey_key"]
@@ -37,32 +37,28 @@ def distinct_customers(events: DataFrame) -> DataFrame:
     ).select(*KEYS, "first_event_id", "first_event_ts", "first_seen_rank")
 
 
-def next_event(events: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+def next_event(events: DataFrame) -> DataFrame:
     """Every event with the type of its journey's next event (null for the last)."""
-    return with_next_event(events, KEYS, stats_source=stats_source).select(
-        *KEYS, "event_id", "event_type", "event_ts", "next_event_type"
-    )
+    return with_next_event(events.select(*KEYS, "event_id", "event_type", "event_ts"), KEYS)
 
 
-def transitions(events: DataFrame, stats_source: DataFrame | None = None,
-                extra: list[str] | None = None) -> DataFrame:
-    """Consecutive typed pairs: ``use_case, journey_key, event_type, next_event_type`` (+ extra)."""
-    cols = KEYS + ["event_id", "event_type", "event_ts"] + (extra or [])
-    nxt = with_next_event(events.select(*cols), KEYS, stats_source=stats_source)
+def transitions(events: DataFrame) -> DataFrame:
+    """Consecutive typed pairs: ``use_case, journey_key, event_type, next_event_type``."""
+    nxt = with_next_event(events.select(*KEYS, "event_id", "event_type", "event_ts"), KEYS)
     return nxt.where(F.col("event_type").isNotNull() & F.col("next_event_type").isNotNull())
 
 
-def transition_counts(events: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+def transition_counts(events: DataFrame) -> DataFrame:
     """Per use case, how often one type directly follows another (self-transitions included)."""
-    return transitions(events, stats_source).groupBy("use_case", "event_type", "next_event_type").agg(
+    return transitions(events).groupBy("use_case", "event_type", "next_event_type").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
-def customer_transitions(events: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+def customer_transitions(events: DataFrame) -> DataFrame:
     """Per journey, the weighted edges of its transition graph."""
     return (
-        transitions(events, stats_source)
+        transitions(events)
         .groupBy(*KEYS, F.col("event_type").alias("source"), F.col("next_event_type").alias("target"))
         .agg(F.count(F.lit(1)).alias("weight"))
     )
@@ -77,10 +73,10 @@ def journey_labels(events: DataFrame) -> DataFrame:
     )
 
 
-def transition_counts_by_target(events: DataFrame, stats_source: DataFrame | None = None) -> DataFrame:
+def transition_counts_by_target(events: DataFrame) -> DataFrame:
     """Transition counts per use case and journey label, with each pair's share of its label."""
     labels = journey_labels(events)
-    per_journey = customer_transitions(events, stats_source)
+    per_journey = customer_transitions(events)
     counts = (
         per_journey.withColumnRenamed("target", "next_event_type").withColumnRenamed("source", "event_type")
         .join(labels, KEYS)
@@ -186,7 +182,7 @@ def representative_customers(events: DataFrame) -> DataFrame:
 def live_journey_extract(events: DataFrame, picks: DataFrame) -> DataFrame:
     """Full time-ordered history of the picked journeys, numbered from 1."""
     picked = events.join(F.broadcast(picks.select(*KEYS, "band", "position")), KEYS)
-    return with_journey_seq(picked, KEYS).select(
+    return ordered_index(picked, KEYS, journey_order(), "seq").select(
         *KEYS, "band", "position", "seq", "event_id", "event_type", "event_ts", "amount_net"
     )
 

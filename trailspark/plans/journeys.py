@@ -12,13 +12,8 @@ from trailspark.sources import sinks
 from trailspark.sources.tables import cohort_members, event_taxonomy, touchpoints
 
 
-def _events(spark: SparkSession, tables_dir: str, drop_null_type: bool = False):
-    raw = touchpoints(spark, tables_dir)
-    events = ev.journey_events(raw, drop_null_type=drop_null_type)
-    # Chunk sizes come from the raw log (a superset of the deduplicated rows): one cheap
-    # partially aggregated pass instead of a second deduplication.
-    stats = ev.with_journey_key(raw).select("use_case", "journey_key", "event_id", "event_ts")
-    return events, stats
+def _events(spark: SparkSession, tables_dir: str, drop_null_type: bool = False) -> DataFrame:
+    return ev.journey_events(touchpoints(spark, tables_dir), drop_null_type=drop_null_type)
 
 
 def dedupe_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,61 +28,59 @@ def run_dedupe_touchpoints(spark: SparkSession, tables_dir: str, out_path: str)
 
 
 def events_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, _ = _events(spark, tables_dir)
+    events = _events(spark, tables_dir)
     return jr.events_per_customer(events)
 
 
 def distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, _ = _events(spark, tables_dir)
+    events = _events(spark, tables_dir)
     return jr.distinct_customers(events)
 
 
 def next_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.next_event(events, stats)
+    events = _events(spark, tables_dir)
+    return jr.next_event(events)
 
 
 def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.transition_counts(events, stats)
+    events = _events(spark, tables_dir)
+    return jr.transition_counts(events)
 
 
 def customer_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.customer_transitions(events, stats)
+    events = _events(spark, tables_dir)
+    return jr.customer_transitions(events)
 
 
 def cohort_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transition counts of cohort journeys only."""
-    raw = touchpoints(spark, tables_dir)
-    events = ev.deduped_cohort_events(raw, cohort_members(spark, tables_dir))
-    stats = ev.with_journey_key(raw).select("use_case", "journey_key", "event_id", "event_ts")
-    return jr.transition_counts(events, stats)
+    events = ev.deduped_cohort_events(touchpoints(spark, tables_dir), cohort_members(spark, tables_dir))
+    return jr.transition_counts(events)
 
 
 def transition_counts_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.transition_counts_by_target(events, stats)
+    events = _events(spark, tables_dir)
+    return jr.transition_counts_by_target(events)
 
 
 def journey_graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.journey_graph_nodes(jr.customer_transitions(events, stats), event_taxonomy(spark, tables_dir))
+    events = _events(spark, tables_dir)
+    return jr.journey_graph_nodes(jr.customer_transitions(events), event_taxonomy(spark, tables_dir))
 
 
 def journey_sankey_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, stats = _events(spark, tables_dir)
-    return jr.journey_sankey_links(jr.customer_transitions(events, stats))
+    events = _events(spark, tables_dir)
+    return jr.journey_sankey_links(jr.customer_transitions(events))
 
 
 def journey_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, _ = _events(spark, tables_dir, drop_null_type=True)
+    events = _events(spark, tables_dir, drop_null_type=True)
     return jr.journey_timeline(events, event_taxonomy(spark, tables_dir))
 
 
 def customer_journey_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per journey and type: count, summed amount, first and last time, with group."""
-    events, _ = _events(spark, tables_dir, drop_null_type=True)
+    events = _events(spark, tables_dir, drop_null_type=True)
     return jr.customer_event_summary(events, event_taxonomy(spark, tables_dir))
 
 
@@ -98,9 +91,9 @@ def run_customer_journey_analytics(spark: SparkSession, tables_dir: str, out_dir
     the shared checkpoint folder and read back, which also cuts the lineage.
     """
     taxonomy = event_taxonomy(spark, tables_dir)
-    events, stats = _events(spark, tables_dir)
+    events = _events(spark, tables_dir)
     staged = sinks.stage(spark, events, "journey-events")
-    edges = jr.customer_transitions(staged, stats)
+    edges = jr.customer_transitions(staged)
     typed = staged.where(F.col("event_type").isNotNull())
     outputs = {
         "summary": jr.customer_event_summary(typed, taxonomy),
@@ -117,12 +110,12 @@ def run_customer_journey_analytics(spark: SparkSession, tables_dir: str, out_dir
 
 
 def representative_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, _ = _events(spark, tables_dir)
+    events = _events(spark, tables_dir)
     return jr.representative_customers(events)
 
 
 def live_journey_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events, _ = _events(spark, tables_dir)
+    events = _events(spark, tables_dir)
     picks = jr.representative_customers(events)
     return jr.live_journey_extract(events, picks)
 
