@@ -1,5 +1,8 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from trailspark.operators import stats
 from trailspark.operators.ranking import ordered_index, running_totals
 
 
@@ -35,3 +38,18 @@ def test_ordered_index_is_gapless_when_ranges_are_sampled(spark):
         spark.conf.set(setting, before)
     assert len(rows) == 3
     assert all(n == distinct == last and first == 1 for _, n, distinct, first, last in rows)
+
+
+@pytest.mark.parametrize("accuracy", [50, stats.ACCURACY])
+def test_quantiles_equal_those_of_the_sorted_values(spark, monkeypatch, accuracy):
+    """Ties, a tail, nulls, a null group and a group of one row, with brackets that leave most rows out."""
+    monkeypatch.setattr(stats, "ACCURACY", accuracy)
+    rng = np.random.default_rng(2)
+    groups = {"ties": rng.integers(0, 4, 3000), "tail": rng.pareto(0.5, 2501), None: rng.normal(size=777), "one": [3.5]}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("ties", None), ("none", None)]
+    probs = [0.0, 0.001, 0.25, 0.5, 0.9, 1.0]
+    found = {(r.g, r.q): r.quantile for r in
+             stats.exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "v", ["g"], probs).collect()}
+    assert len(found) == len(groups) * len(probs)
+    for group, values in groups.items():
+        assert np.allclose([found[group, p] for p in probs], np.quantile(values, probs), rtol=1e-12)

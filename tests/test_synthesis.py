@@ -26,14 +26,22 @@ def test_bootstrap_lengths_are_real_and_repeatable(spark, sf001):
     from trailspark.operators.events import cohort_events
     from trailspark.sources.tables import cohort_members, touchpoints
 
-    rows = cohort_events(touchpoints(spark, sf001), cohort_members(spark, sf001))
+    lengths = syn.real_journey_lengths(cohort_events(touchpoints(spark, sf001), cohort_members(spark, sf001)))
     customers = {("telesales", 0): 50, ("print", 1): 7, ("webinar", 1): 0}
-    a = syn.bootstrap_journey_lengths(rows, customers, seed=7)
-    b = syn.bootstrap_journey_lengths(rows.repartition(3), customers, seed=7)
+    a = syn.bootstrap_journey_lengths(lengths, customers, seed=7)
+    b = syn.bootstrap_journey_lengths(lengths.repartition(3), customers, seed=7)
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == 57
-    real = syn.real_journey_lengths(rows).select("use_case", "target", "n_events").distinct()
-    assert a.join(real, ["use_case", "target", "n_events"], "left_anti").count() == 0
+    assert a.join(lengths, ["use_case", "target", "n_events"], "left_anti").count() == 0
+
+
+def test_bootstrap_draws_each_journey_alike(spark):
+    from trailspark.operators import synthesis as syn
+
+    lengths = spark.range(3000).selectExpr("'print' use_case", "1 target", "string(id) journey_key",
+                                           "if(id < 2400, 2, if(id < 2401, 9, 100 + id)) n_events")
+    drawn = syn.bootstrap_journey_lengths(lengths, {("print", 1): 20_000, ("webinar", 0): 5}).toPandas().n_events
+    assert len(drawn) == 20_000 and abs((drawn == 2).mean() - 0.8) < 0.02 and drawn.nunique() > 590
 
 
 def test_decode_wraps_type_codes(spark):

@@ -90,7 +90,8 @@ def cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFram
 
     A left semi join: a cohort key listed twice cannot multiply rows, and a null key matches
     nothing. Catalyst broadcasts the cohort only when its estimated size is under the broadcast
-    threshold; otherwise it is a sort-merge semi join whose skewed journey partitions AQE splits.
+    threshold; otherwise it is a sort-merge semi join. Spark splits its skewed partitions only where nothing
+    after it groups by journey, so counts by journey are taken first and joined by :func:`of_cohort`.
     """
     keyed = with_journey_key(touchpoints.select(*TOUCHPOINT_COLUMNS))
     return keyed.join(cohort_keys(cohort_members), ["use_case", "journey_key"], "left_semi").select(
@@ -98,6 +99,15 @@ def cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFram
     )
 
 
+def of_cohort(journeys: DataFrame, cohort_members: DataFrame) -> DataFrame:
+    """The rows of a per-journey table whose journey is in the cohort.
+
+    A plain join with the distinct keys: Spark would move a semi join in front of the aggregation that made
+    the table, and then all events of a long journey would meet in one task.
+    """
+    return journeys.join(cohort_keys(cohort_members).distinct(), ["use_case", "journey_key"])
+
+
 def deduped_cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFrame:
     """Deduplicated journey events restricted to cohort journeys."""
     return journey_events(touchpoints).join(

@@ -9,15 +9,18 @@ from trailspark.functions.keys import nan_to_null
 from trailspark.operators.stats import quantile_columns
 
 
-def event_log_profile(rows: DataFrame) -> DataFrame:
+def rows_per_journey(rows: DataFrame) -> DataFrame:
+    """``use_case, journey_key, n``: rows by journey, counted within each task first."""
+    return rows.groupBy("use_case", "journey_key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def event_log_profile(journeys: DataFrame) -> DataFrame:
     """Per use case: rows, distinct journeys, and min/max/mean/median events per journey.
 
-    ``rows`` carry ``use_case`` and ``journey_key``; null-key rows count only towards ``n_rows``.
+    ``journeys`` come from :func:`rows_per_journey`; rows without a journey key count only towards ``n_rows``.
     """
-    n_rows = rows.groupBy("use_case").agg(F.count(F.lit(1)).alias("n_rows"))
-    lengths = rows.where(F.col("journey_key").isNotNull()).groupBy("use_case", "journey_key").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    n_rows = journeys.groupBy("use_case").agg(F.sum("n").alias("n_rows"))
+    lengths = journeys.where(F.col("journey_key").isNotNull())
     spread = lengths.groupBy("use_case").agg(
         F.count(F.lit(1)).alias("n_journeys"), F.min("n").alias("min_events"),
         F.max("n").alias("max_events"), F.avg("n").alias("mean_events"),

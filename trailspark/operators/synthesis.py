@@ -9,12 +9,11 @@ replacement, and amounts are independent normal draws.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailspark.functions.keyed_random import normal, uniform
 from trailspark.functions.keys import nan_to_null
-from trailspark.operators.ranking import ordered_index
 
 SEGMENT = ["use_case", "target"]
 
@@ -35,8 +34,6 @@ def type_dictionary(rows: DataFrame) -> DataFrame:
     """Per segment, its distinct non-null types as written, coded 0..K-1 in text order."""
     types = rows.where(F.col("event_type").isNotNull()).select(*SEGMENT, "event_type").distinct()
     # At most segments x types rows.
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*SEGMENT).orderBy("event_type")
     return types.withColumn("type_code", (F.row_number().over(w) - 1).cast("int"))
 
@@ -76,9 +73,9 @@ def flow_training_states(cohort_rows: DataFrame) -> DataFrame:
     ).select(*SEGMENT, "type_code", "event_type", "day_offset", "weight")
 
 
-def real_journey_lengths(cohort_rows: DataFrame) -> DataFrame:
+def real_journey_lengths(rows: DataFrame) -> DataFrame:
     """Per segment (label 0 or 1), rows per non-null journey key."""
-    return cohort_rows.where(F.col("target").isin(0, 1) & F.col("journey_key").isNotNull()).groupBy(
+    return rows.where(F.col("target").isin(0, 1) & F.col("journey_key").isNotNull()).groupBy(
         *SEGMENT, "journey_key"
     ).agg(F.count(F.lit(1)).alias("n_events"))
 
@@ -90,8 +87,6 @@ def customers_table(spark, customers) -> DataFrame:
     Rows come from ``spark.range`` over the total and a broadcast table of segment offsets (one
     row per segment), so they are generated in parallel however large the counts are.
     """
-    from pyspark.sql import Window
-
     if isinstance(customers, dict):
         customers = spark.createDataFrame([(uc, int(t), int(n)) for (uc, t), n in sorted(customers.items())],
                                           "use_case string, target int, n long")
@@ -106,25 +101,37 @@ def customers_table(spark, customers) -> DataFrame:
     )
 
 
-def customers_like_real(cohort_rows: DataFrame) -> DataFrame:
+def customers_like_real(lengths: DataFrame) -> DataFrame:
     """As many synthetic customers per segment as it has real cohort journeys."""
-    return real_journey_lengths(cohort_rows).groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n"))
+    return lengths.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("n"))
+
+
+#: Stretches of a segment's draws that its lengths are looked up by.
+LOOKUP_STRETCHES = 1024
 
 
-def bootstrap_journey_lengths(cohort_rows: DataFrame, customers=None, seed: int = 42) -> DataFrame:
-    """Each synthetic customer gets the length of a real journey of its segment, with replacement."""
-    spark = cohort_rows.sparkSession
-    lengths = real_journey_lengths(cohort_rows)
-    indexed = ordered_index(lengths, SEGMENT, [F.col("journey_key").asc()], "_idx")
-    sizes = lengths.groupBy(*SEGMENT).agg(F.count(F.lit(1)).alias("_n_real"))
-    cust = customers_table(spark, DEFAULT_CUSTOMERS if customers is None else customers)
-    # Segments without real journeys give no rows (inner join on the sizes).
+def bootstrap_journey_lengths(lengths: DataFrame, customers=None, seed: int = 42) -> DataFrame:
+    """Each synthetic customer gets the length of a real journey of its segment, with replacement.
+
+    ``lengths`` (:func:`real_journey_lengths`) has one row per real journey, each equally likely. Journeys are
+    counted by length, so that a segment's distinct lengths cover the numbers from 0 to its journeys; a customer
+    draws a number. Segments without real journeys give no rows.
+    """
+    counted = lengths.groupBy(*SEGMENT, "n_events").agg(F.count(F.lit(1)).alias("_c"))
+    total = Window.partitionBy(*SEGMENT)
+    # A row per distinct length: far fewer than journeys.
+    spans = counted.withColumn("_to", F.sum("_c").over(total.orderBy("n_events"))).withColumn("_n", F.sum("_c").over(total))
+    stretch = F.ceil(F.col("_n") / LOOKUP_STRETCHES)
+    spans = spans.select(*SEGMENT, "n_events", (F.col("_to") - F.col("_c")).alias("_from"), "_to", F.explode(F.sequence(
+        F.floor((F.col("_to") - F.col("_c")) / stretch), F.floor((F.col("_to") - 1) / stretch))).alias("_stretch"))
+    sizes = counted.groupBy(*SEGMENT).agg(F.sum("_c").alias("_n"))
+    cust = customers_table(lengths.sparkSession, DEFAULT_CUSTOMERS if customers is None else customers)
     draws = cust.join(F.broadcast(sizes), SEGMENT).withColumn(
-        "_idx", (F.floor(uniform(seed, "journey_length", "use_case", "target", "customer_no") * F.col("_n_real")) + 1).cast("long")
-    )
-    return draws.join(indexed.select(*SEGMENT, "_idx", "n_events"), SEGMENT + ["_idx"]).select(
-        *SEGMENT, "customer_no", F.col("n_events").cast("long").alias("n_events")
-    )
+        "_draw", F.floor(uniform(seed, "journey_length", "use_case", "target", "customer_no") * F.col("_n"))
+    ).withColumn("_stretch", F.floor(F.col("_draw") / stretch))
+    hit = (F.col("_from") <= F.col("_draw")) & (F.col("_draw") < F.col("_to"))
+    return draws.join(spans, [*SEGMENT, "_stretch"]).where(hit).select(
+        *SEGMENT, "customer_no", F.col("n_events").cast("long").alias("n_events"))
 
 
 def explode_events(lengths: DataFrame, block: int = 4096) -> DataFrame:

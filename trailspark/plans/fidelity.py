@@ -91,7 +91,7 @@ def transition_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def journey_length_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
     seg = ["use_case", "target"]
-    real = syn.real_journey_lengths(_real(spark, tables_dir))
+    real = ev.of_cohort(syn.real_journey_lengths(ev.with_journey_key(touchpoints(spark, tables_dir))), cohort_members(spark, tables_dir))
     synth = synthetic_journeys(spark, tables_dir).groupBy("use_case", "target", "customer_id").agg(
         F.count(F.lit(1)).alias("n_events"))
     dist = fd.wasserstein(real, synth, seg, "n_events")

@@ -17,8 +17,8 @@ from trailspark.sources.tables import (
 
 
 def event_log_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = ev.cohort_events(touchpoints(spark, tables_dir), cohort_members(spark, tables_dir))
-    return pr.event_log_profile(rows)
+    journeys = pr.rows_per_journey(ev.with_journey_key(touchpoints(spark, tables_dir)))
+    return pr.event_log_profile(ev.of_cohort(journeys, cohort_members(spark, tables_dir)))
 
 
 def event_type_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

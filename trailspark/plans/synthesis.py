@@ -26,6 +26,11 @@ def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.cohort_events(touchpoints(spark, tables_dir), cohort_members(spark, tables_dir))
 
 
+def _real_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lengths = syn.real_journey_lengths(ev.with_journey_key(touchpoints(spark, tables_dir)))
+    return ev.of_cohort(lengths, cohort_members(spark, tables_dir))
+
+
 def validate_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(touchpoints(spark, tables_dir), event_taxonomy(spark, tables_dir))
 
@@ -50,7 +55,7 @@ def run_prepare_cohort_events(spark: SparkSession, tables_dir: str, out_dir: str
     path = f"{out_dir.rstrip('/')}/by_label"
     sinks.write_parquet(labelled, path, partition_by=["use_case", "target"])
     counts = {(r["use_case"], r["target"]): r["count"] for r in labelled.groupBy("use_case", "target").count().collect()}
-    profile = [r.asDict() for r in pr.event_log_profile(rows).collect()]
+    profile = [r.asDict() for r in pr.event_log_profile(pr.rows_per_journey(rows)).collect()]
     return {"path": path, "label_counts": counts, "profile": profile}
 
 
@@ -85,7 +90,7 @@ def flow_training_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bootstrap_journey_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return syn.bootstrap_journey_lengths(_cohort_rows(spark, tables_dir))
+    return syn.bootstrap_journey_lengths(_real_lengths(spark, tables_dir))
 
 
 def fit_event_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,8 +108,9 @@ class Generator:
         self.moments = syn.segment_moments(rows).persist()
         self.dictionary = syn.type_dictionary(seg_rows).persist()
         self.starts = syn.segment_starts(seg_rows)
-        counts = syn.customers_like_real(rows) if customers is None else customers
-        self.lengths = syn.bootstrap_journey_lengths(rows, counts, seed)
+        real = _real_lengths(spark, tables_dir)
+        counts = syn.customers_like_real(real) if customers is None else customers
+        self.lengths = syn.bootstrap_journey_lengths(real, counts, seed)
         states = syn.flow_training_states(rows)
         self.models = (flow.identity_models(self.moments) if identity_flow
                        else flow.fit_event_flow(states, epochs=epochs, seed=seed)).persist()
