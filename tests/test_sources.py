@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailspark.operators.audit import model_scores
+from trailspark.operators.events import with_journey_key
+from trailspark.plans.ingest import ingest_event_csv
 from trailspark.sources import sinks
-from trailspark.sources.ingest import ingest_event_csv
-from trailspark.sources.tables import TOUCHPOINT_SCHEMA, read_json_documents, touchpoints
+from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, read_json_documents, touchpoints
 from trailspark.testing import assert_same_rows
 
 
@@ -35,22 +36,36 @@ def test_write_by_target_drops_other_labels(spark, odd_dir, scratch):
     assert spark.read.parquet(root).count() == sum(expected.values())
 
 
-def test_ingest_event_csv_keeps_chosen_customers(spark, sf0001, scratch):
-    events = touchpoints(spark, sf0001).select("event_id", "event_type", "event_ts",
-                                               F.col("person_id").alias("customer_id"))
-    types = ["letter", "activity"]
-    for t in types:
-        sinks.write_csv(events.where(F.col("event_type") == t).coalesce(1), os.path.join(scratch, t))
-        part = [f for f in os.listdir(os.path.join(scratch, t)) if f.endswith(".csv")][0]
-        os.makedirs(os.path.join(scratch, "root", t))
-        os.rename(os.path.join(scratch, t, part), os.path.join(scratch, "root", t, f"{t}.csv"))
-    keep = events.select("customer_id").where(F.col("customer_id") % 2 == 0).distinct()
-    schema = "event_id bigint, event_type string, event_ts timestamp_ntz, customer_id bigint"
-    got = ingest_event_csv(spark, os.path.join(scratch, "root"), types, schema, keep)
-    want = events.where(F.col("event_type").isin(*types)).join(keep, "customer_id", "left_semi")
-    assert_same_rows(got.select(*want.columns), want.toPandas(), rel=0, abs_tol=0)
-    with pytest.raises(Exception):
-        ingest_event_csv(spark, os.path.join(scratch, "root"), types + ["letter_missing"], schema).count()
+def test_event_files_become_one_ordered_log(spark, odd_dir, scratch):
+    events = touchpoints(spark, odd_dir).select(*TOUCHPOINT_COLUMNS)
+    # Made-up values that CSV files easily lose.
+    strange = spark.createDataFrame(
+        [(-1, "webinar", "letter", None, float("nan"), 1, None, None, None, None, ' a, "b" \n c', None),
+         (-2, "webinar", "letter", None, None, 1, None, None, None, None, "", None)], TOUCHPOINT_SCHEMA)
+    events = events.union(strange).union(strange)
+    types = ["letter", "activity", "never delivered"]
+    files = [os.path.join(scratch, f"{i}.csv") for i in range(len(types))]
+    for path, event_type in zip(files, types):
+        sinks.write_csv(events.where(F.col("event_type") == event_type), path)
+    keyed = with_journey_key(events.where(F.col("event_type").isin(types)))
+    chosen = keyed.where("event_id % 5 = 0").select("use_case", "journey_key")
+    chosen = chosen.union(chosen).union(spark.createDataFrame([("webinar", "")], "use_case string, journey_key string"))
+    out = os.path.join(scratch, "out")
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        ingest_event_csv(spark, [*files, os.path.join(scratch, "gone.csv")], chosen, out)
+    assert not os.path.exists(out)
+
+    log = ingest_event_csv(spark, files, chosen, out)
+    keys = {tuple(r) for r in chosen.collect() if r.journey_key is not None}
+    want = sorted(repr((*r, (r.use_case, r.journey_key) in keys)) for r in keyed.collect())
+    assert sorted(repr(tuple(r)) for r in log.collect()) == want and 0 < log.where("chosen").count() < len(want)
+    for name, rows in (("events", log), ("chosen_events", log.where("chosen"))):
+        written = [spark.read.parquet(os.path.join(out, name, f)).collect()
+                   for f in sorted(os.listdir(os.path.join(out, name))) if f.startswith("part-")]
+        written = [r for part in written for r in part]
+        assert len(written) == rows.count()
+        times = [(r.event_ts is None, r.event_ts or 0, r.event_id) for r in written]
+        assert times == sorted(times)
 
 
 def test_json_summaries_match_table_reading(spark, scratch):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from trailspark.operators.journey_order import order_struct
 from trailspark.sources.sinks import stage
-from trailspark.streaming.event_store import EventStore, path_exists
+from trailspark.sources.tables import path_exists
+from trailspark.streaming.event_store import EventStore
 from trailspark.streaming.touchpoint_streams import deduped_view
 
 KEYS = ["use_case", "journey_key"]

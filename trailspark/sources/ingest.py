@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from trailspark.sources import sinks
+from trailspark.sources.tables import path_exists
 
 
 @dataclass(frozen=True)
@@ -70,15 +71,12 @@ def stacked(result: IngestResult) -> DataFrame | None:
     return out
 
 
-def ingest_event_csv(spark: SparkSession, root: str, event_types: list[str], schema: str,
-                     keep: DataFrame | None = None, key: str = "customer_id") -> DataFrame:
-    """Read ``{root}/{type}/{type}.csv`` for every type as one scan; keep only ``keep``'s customers.
+def read_event_files(spark: SparkSession, files: list[str], schema: str) -> DataFrame:
+    """Read CSV files, or folders of them, with one schema as one table.
 
-    Unlike :func:`read_sources`, every file must exist: a missing one fails the read. The
-    customer filter is a semi-join, so the kept set may be as large as the events.
+    Unlike :func:`read_sources`, every file must exist: all missing ones are named in the error.
     """
-    paths = [f"{root.rstrip('/')}/{t}/{t}.csv" for t in event_types]
-    events = sinks.read_csv(spark, paths, schema)
-    if keep is not None:
-        events = events.join(keep.select(key), key, "left_semi")
-    return events
+    missing = [path for path in files if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"missing event files: {', '.join(missing)}")
+    return sinks.read_csv(spark, files, schema)

@@ -20,19 +20,11 @@ from pyspark.sql import functions as F
 
 from trailspark.operators.events import latest_delivery
 from trailspark.session import scratch_root
-from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA
+from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, path_exists
 
 BUCKET = "_bucket"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and is not an empty folder (any Hadoop file system)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and (not fs.getFileStatus(hpath).isDirectory() or len(fs.listStatus(hpath)) > 0)
-
-
 class EventStore:
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64, order=None):
         self.spark = spark

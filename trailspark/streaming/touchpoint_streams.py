@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from trailspark.functions.keys import journey_key, normalise_type
 from trailspark.operators import journeys as jr
 from trailspark.operators.events import DEDUPED_COLUMNS, counting_order
-from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA
+from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, path_exists
 from trailspark.sources.sinks import stage
-from trailspark.streaming.event_store import EventStore, path_exists
+from trailspark.streaming.event_store import EventStore
 
 DEFAULT_LATENESS_DAYS = 30
 
