@@ -82,6 +82,6 @@ def test_approx_knn_recall(spark, k):
     rng = np.random.default_rng(8)
     rows = [(i, "u", 0, [float(x) for x in rng.normal(size=4)]) for i in range(300)]
     df = spark.createDataFrame(rows, "row_id long, use_case string, target int, features array<double>")
-    exact = {(r["row_id"], r["neighbour_row_id"]) for r in knn_within_groups(df, ["use_case", "target"], "row_id", "features", k, 4).collect()}
+    exact = {(r["row_id"], r["neighbour_row_id"]) for r in knn_within_groups(df, ["use_case", "target"], "row_id", "features", k).collect()}
     approx = {(r["row_id"], r["neighbour_row_id"]) for r in approx_knn_within_groups(df, ["use_case", "target"], "row_id", "features", k, 4).collect()}
-    assert len(exact & approx) / len(exact) > 0.5
+    assert len(exact & approx) / len(exact) > 0.9

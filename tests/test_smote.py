@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trailspark.operators import neighbors
 from trailspark.operators import smote as sm
 from trailspark.operators.neighbors import max_cosine
 
@@ -35,8 +36,9 @@ def _odd_rows(rng, n):
     return rows
 
 
-@pytest.mark.parametrize("k", [1, 3, 5])
-def test_knn_matches_brute_force(spark, k):
+@pytest.mark.parametrize("k, cell_rows", [(1, 256), (3, 8), (5, 2)])
+def test_knn_matches_brute_force(spark, monkeypatch, k, cell_rows):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(5)
     rows = _odd_rows(rng, 160)
     df = spark.createDataFrame(rows, "row_id long, use_case string, target int, features array<double>")
@@ -52,6 +54,16 @@ def test_knn_matches_brute_force(spark, k):
         assert np.allclose([x[2] for x in g], [e[1] for e in exp])
 
 
+def test_compared_pairs_grow_slower_than_the_square(spark):
+    """Distances between all pairs would take 16 times as many at 4 times the size."""
+    compared = []
+    for n in (4000, 16_000):
+        points = np.random.default_rng(1).normal(size=(n, 3)) * [100, 10, 1]
+        rows = spark.createDataFrame([("a", i, v.tolist()) for i, v in enumerate(points)], "_g string, _id long, _v array<double>")
+        compared.append(neighbors.compared_blocks(rows, rows, 6).agg(F.sum(F.size("_qids") * F.size("_ids"))).first()[0])
+    assert compared[0] < 4000 ** 2 / 3 and compared[1] < 6 * compared[0]
+
+
 def test_knn_rejects_small_classes(spark):
     df = spark.createDataFrame([(1, "u", 0, [0.0]), (2, "u", 0, [1.0])],
                                "row_id long, use_case string, target int, features array<double>")
@@ -85,7 +97,7 @@ def test_max_cosine_matches_brute_force(spark):
     synth = [("u", [float(x) for x in rng.normal(size=3)]) for _ in range(60)] + [("u", [0.0, 0.0, 0.0])]
     rdf = spark.createDataFrame(real, "row_id long, use_case string, features array<double>")
     sdf = spark.createDataFrame(synth, "use_case string, features array<double>")
-    got = {r["row_id"]: r["max_cosine"] for r in max_cosine(rdf, sdf, ["use_case"], "row_id", "features", 3).collect()}
+    got = {r["row_id"]: r["max_cosine"] for r in max_cosine(rdf, sdf, ["use_case"], "row_id", "features").collect()}
     for rid, _, v in real:
         v = np.array(v)
         best = -1.0

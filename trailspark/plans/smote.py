@@ -46,16 +46,14 @@ def gaussian_noise(spark: SparkSession, tables_dir: str, sigma: float = 0.05) ->
 def cosine_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = sm.train_vectors(feature_rows(spark, tables_dir)).persist()
     synthetic = smote_generate(spark, tables_dir)
-    dim = len(vectors.select("features").first()["features"])
-    return max_cosine(vectors, synthetic, ["use_case"], "row_id", "features", dim).select(
+    return max_cosine(vectors, synthetic, ["use_case"], "row_id", "features").select(
         "row_id", "use_case", "max_cosine")
 
 
 def mean_max_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = sm.train_vectors(feature_rows(spark, tables_dir)).persist()
     synthetic = smote_generate(spark, tables_dir).persist()
-    dim = len(vectors.select("features").first()["features"])
-    best = max_cosine(vectors, synthetic, ["use_case"], "row_id", "features", dim)
+    best = max_cosine(vectors, synthetic, ["use_case"], "row_id", "features")
     n_syn = synthetic.groupBy("use_case").agg(F.count(F.lit(1)).alias("n_synthetic"))
     return best.groupBy("use_case").agg(F.avg("max_cosine").alias("mean_max_cosine"),
                                         F.count(F.lit(1)).alias("n_real")).join(n_syn, "use_case", "left").select(
