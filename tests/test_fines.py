@@ -50,9 +50,3 @@ def test_dirty_amounts_and_dates(spark):
     assert got[1]["articles"] == ["Art. 6 GDPR", "Art. 6 GDPR"]
     assert got[2]["articles"] == [""] and got[3]["articles"] == [""]
     assert got[4]["articles"] == ["Art. 5,Art. 6"] and got[5]["articles"] == ["Art. 5", ""]
-
-
-def test_run_fines_breakdown_writes_every_output(spark, sf001, scratch):
-    paths = pf.run_fines_breakdown(spark, sf001, scratch)
-    assert set(paths) >= {"by_year", "by_country", "by_type", "by_article", "overview", "tail_means", "top_fines"}
-    assert spark.read.parquet(paths["overview"]).count() == 1

@@ -100,8 +100,11 @@ def journey_length_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.join(means, seg).select(*seg, "distance", "n_real", "n_synthetic", "mean_real", "mean_synthetic")
 
 
-def fidelity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per use case: Wasserstein on date, amount and type; Jensen-Shannon on amount and type."""
+def fidelity_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per use case: Wasserstein on date, amount and type; Jensen-Shannon on amount and type.
+
+    Writes the report, table ``fidelity``, and returns it.
+    """
     real, synth = _sides(spark, tables_dir)
 
     def tag(df: DataFrame, metric: str, feature: str) -> DataFrame:
@@ -117,13 +120,7 @@ def fidelity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
-
-
-def run_fidelity_report(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the report table."""
-    sinks.write_parquet(fidelity_report(spark, tables_dir), out_path)
-    return spark.read.parquet(out_path)
+    return sinks.write_tables(spark, {"fidelity": out}, out_dir, "fidelity-report")["fidelity"]
 
 
 # Reference SQL for the tests (DuckDB).

@@ -14,14 +14,9 @@ def _register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.clean_fine_register(fine_decisions(spark, tables_dir))
 
 
-def clean_fine_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _register(spark, tables_dir)
-
-
-def run_clean_fine_register(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the typed register table."""
-    sinks.write_parquet(_register(spark, tables_dir), out_path)
-    return spark.read.parquet(out_path)
+def clean_fine_register(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed register, table ``register``, and return it."""
+    return sinks.write_tables(spark, {"register": _register(spark, tables_dir)}, out_dir, "fine-register")["register"]
 
 
 def fines_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,18 +55,14 @@ def top_articles_by_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.top_articles_by_sum(_register(spark, tables_dir))
 
 
-def fines_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fo.fines_breakdown(_register(spark, tables_dir))
-
-
-def run_fines_breakdown(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def fines_breakdown(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The register's statistics job: writes every breakdown, the overview, tails and top lists.
 
-    The typed register feeds all outputs, so it is written once to the shared checkpoint folder
-    and read back.
+    Returns all breakdowns in one table. The typed register feeds all outputs, so it is written once to the
+    shared checkpoint folder and read back.
     """
     register = sinks.stage(spark, _register(spark, tables_dir), "fine-register")
-    outputs = {
+    return sinks.write_tables(spark, {
         "by_year": fo.fines_by(register, "decision_year"),
         "by_country": fo.fines_by(register, "country"),
         "by_type": fo.fines_by_type(register),
@@ -82,12 +73,7 @@ def run_fines_breakdown(spark: SparkSession, tables_dir: str, out_dir: str) -> d
         "top_fines": fo.top_fines(register),
         "top_fines_per_article": fo.top_fines_per_article(register),
         "top_articles_by_sum": fo.top_articles_by_sum(register),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        sinks.write_parquet(df, paths[name])
-    return paths
+    }, out_dir, "fine-statistics")["breakdown"]
 
 
 # Reference SQL for the tests (DuckDB).

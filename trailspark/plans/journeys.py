@@ -16,15 +16,10 @@ def _events(spark: SparkSession, tables_dir: str, drop_null_type: bool = False)
     return ev.journey_events(touchpoints(spark, tables_dir), drop_null_type=drop_null_type)
 
 
-def dedupe_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per event: latest delivery, normalised type, journey key."""
-    return ev.dedupe_touchpoints(touchpoints(spark, tables_dir))
-
-
-def run_dedupe_touchpoints(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the deduplicated event table, replacing the old one."""
-    sinks.write_parquet(dedupe_touchpoints(spark, tables_dir), out_path)
-    return spark.read.parquet(out_path)
+def dedupe_touchpoints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per event, table ``events``: latest delivery, normalised type, journey key. Returns it."""
+    events = ev.dedupe_touchpoints(touchpoints(spark, tables_dir))
+    return sinks.write_tables(spark, {"events": events}, out_dir, "deduped-events")["events"]
 
 
 def events_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,35 +73,23 @@ def journey_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jr.journey_timeline(events, event_taxonomy(spark, tables_dir))
 
 
-def customer_journey_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per journey and type: count, summed amount, first and last time, with group."""
-    events = _events(spark, tables_dir, drop_null_type=True)
-    return jr.customer_event_summary(events, event_taxonomy(spark, tables_dir))
-
-
-def run_customer_journey_analytics(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """The journey report job: writes the summary, timeline, graph-node and Sankey tables.
+def customer_journey_analytics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The journey report job: writes the summary, timeline, graph and Sankey tables.
 
-    The deduplicated events feed four outputs, so they are written once to a staging table in
+    Returns the summary: per journey and type, count, summed amount, first and last time, with group.
+    The deduplicated events feed all outputs, so they are written once to a staging table in
     the shared checkpoint folder and read back, which also cuts the lineage.
     """
     taxonomy = event_taxonomy(spark, tables_dir)
-    events = _events(spark, tables_dir)
-    staged = sinks.stage(spark, events, "journey-events")
-    edges = jr.customer_transitions(staged)
-    typed = staged.where(F.col("event_type").isNotNull())
-    outputs = {
-        "summary": jr.customer_event_summary(typed, taxonomy),
-        "timeline": jr.journey_timeline(typed, taxonomy),
+    staged = sinks.stage(spark, _events(spark, tables_dir), "journey-events")
+    edges = sinks.stage(spark, jr.customer_transitions(staged), "journey-edges")
+    return sinks.write_tables(spark, {
+        "summary": jr.customer_event_summary(staged, taxonomy),
+        "timeline": jr.journey_timeline(staged, taxonomy),
         "graph_nodes": jr.journey_graph_nodes(edges, taxonomy),
         "graph_edges": edges,
         "sankey_links": jr.journey_sankey_links(edges),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        sinks.write_parquet(df, paths[name])
-    return paths
+    }, out_dir, "journey-report")["summary"]
 
 
 def representative_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,19 +97,13 @@ def representative_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jr.representative_customers(events)
 
 
-def live_journey_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = _events(spark, tables_dir)
-    picks = jr.representative_customers(events)
-    return jr.live_journey_extract(events, picks)
-
-
-def run_live_journey_extract(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the picked journeys' events in time order."""
-    df = live_journey_extract(spark, tables_dir).repartition("use_case", "journey_key").sortWithinPartitions(
-        "use_case", "journey_key", "seq"
-    )
-    sinks.write_parquet(df, out_path)
-    return spark.read.parquet(out_path)
+def live_journey_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the representative journeys' events in time order, table ``picked_events``, and return them."""
+    events = sinks.stage(spark, _events(spark, tables_dir), "journey-events")
+    order = ["use_case", "journey_key", "seq"]
+    picked = jr.live_journey_extract(events, jr.representative_customers(events))
+    ordered = picked.repartitionByRange(*order).sortWithinPartitions(*order)
+    return sinks.write_tables(spark, {"picked_events": ordered}, out_dir, "picked-events")["picked_events"]
 
 
 def monthly_group_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

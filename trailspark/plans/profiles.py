@@ -78,14 +78,10 @@ def model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.model_report(model_summaries(spark, tables_dir), feature_rows(spark, tables_dir))
 
 
-def training_data_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.training_data_audit(feature_rows(spark, tables_dir), model_summaries(spark, tables_dir))
-
-
-def run_training_data_audit(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the audit table."""
-    sinks.write_parquet(training_data_audit(spark, tables_dir), out_path)
-    return spark.read.parquet(out_path)
+def training_data_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the audit of the training data, table ``audit``, and return it."""
+    report = audit.training_data_audit(feature_rows(spark, tables_dir), model_summaries(spark, tables_dir))
+    return sinks.write_tables(spark, {"audit": report}, out_dir, "training-audit")["audit"]
 
 
 # Reference SQL for the tests (DuckDB).

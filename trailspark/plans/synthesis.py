@@ -1,6 +1,6 @@
 """Cohort preparation, the event generator and publishing of synthetic logs.
 
-Each query function takes ``(spark, tables_dir)``; ``run_*`` functions also write their outputs.
+Each query function takes ``(spark, tables_dir)``; those with an ``out_dir`` also write their outputs.
 """
 
 from __future__ import annotations
@@ -31,32 +31,25 @@ def _real_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.of_cohort(lengths, cohort_members(spark, tables_dir))
 
 
-def validate_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate(touchpoints(spark, tables_dir), event_taxonomy(spark, tables_dir))
+def validate_touchpoints(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write valid rows to the table ``events`` and invalid ones, with reasons, to ``quarantine``; returns all, checked."""
+    checked = sinks.stage(spark, validate(touchpoints(spark, tables_dir), event_taxonomy(spark, tables_dir)), "checked-touchpoints")
+    sinks.write_tables(spark, {"events": checked.where("valid").drop("reasons", "valid"),
+                               "quarantine": checked.where("NOT valid").drop("valid")}, out_dir, "validated-touchpoints")
+    return checked
 
 
-def run_validate_touchpoints(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write valid rows to the event table and invalid rows, with reasons, to a quarantine table."""
-    checked = sinks.stage(spark, validate_touchpoints(spark, tables_dir), "validated-touchpoints")
-    paths = {"events": f"{out_dir.rstrip('/')}/events", "quarantine": f"{out_dir.rstrip('/')}/quarantine"}
-    sinks.write_parquet(checked.where("valid").drop("reasons", "valid"), paths["events"])
-    sinks.write_parquet(checked.where("NOT valid").drop("valid"), paths["quarantine"])
-    return paths
+def prepare_cohort_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cohort's events as one table per use case and label; returns the events of all labels.
 
-
-def prepare_cohort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cohort_rows(spark, tables_dir)
-
-
-def run_prepare_cohort_events(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Write one table per use case and label (0 and 1), and report counts and the cohort profile."""
+    ``by_label`` holds the tables of labels 0 and 1, ``label_counts`` their row counts as read back, and
+    ``profile`` the cohort's profile.
+    """
+    root = out_dir or new_scratch_dir(spark, "cohort-report")
     rows = sinks.stage(spark, _cohort_rows(spark, tables_dir), "cohort-events")
-    labelled = rows.where(F.col("target").isin(0, 1))
-    path = f"{out_dir.rstrip('/')}/by_label"
-    sinks.write_parquet(labelled, path, partition_by=["use_case", "target"])
-    counts = {(r["use_case"], r["target"]): r["count"] for r in labelled.groupBy("use_case", "target").count().collect()}
-    profile = [r.asDict() for r in pr.event_log_profile(pr.rows_per_journey(rows)).collect()]
-    return {"path": path, "label_counts": counts, "profile": profile}
+    counts = sinks.write_by_target(rows, f"{root.rstrip('/')}/by_label")
+    sinks.write_tables(spark, {"label_counts": counts, "profile": pr.event_log_profile(pr.rows_per_journey(rows))}, root, "cohort-report")
+    return rows
 
 
 def split_events_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,25 +150,21 @@ def generate_synthetic_journeys(spark: SparkSession, tables_dir: str) -> DataFra
     return Generator(spark, tables_dir).journeys()
 
 
-def publish_synthetic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sl.merge_labels(synthetic_journeys(spark, tables_dir))
+def publish_synthetic_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the synthetic log's labels and write it as one CSV table per use case and event type, ``by_event_type``,
+    with the tables ``cutoff_dates`` and ``type_shares``. Returns the merged log."""
+    root = out_dir or new_scratch_dir(spark, "published-events")
+    merged = sinks.stage(spark, sl.merge_labels(synthetic_journeys(spark, tables_dir)), "synthetic-merged")
+    sinks.write_by_event_type(merged, f"{root.rstrip('/')}/by_event_type")
+    sinks.write_tables(spark, {"cutoff_dates": sl.customer_cutoff_dates(merged), "type_shares": pr.event_type_shares(merged)},
+                       root, "published-events")
+    return merged
 
 
 def customer_cutoff_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sl.customer_cutoff_dates(sl.merge_labels(synthetic_journeys(spark, tables_dir)))
 
 
-def run_publish_synthetic_events(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the merged log as CSV per use case and event type, the cutoff table, and type shares."""
-    merged = sinks.stage(spark, publish_synthetic_events(spark, tables_dir), "synthetic-merged")
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("by_event_type", "cutoff_dates", "type_shares")}
-    sinks.write_csv(merged.where(F.col("event_type").isNotNull()), paths["by_event_type"],
-                    partition_by=["use_case", "event_type"])
-    sinks.write_parquet(sl.customer_cutoff_dates(merged), paths["cutoff_dates"])
-    sinks.write_parquet(pr.event_type_shares(merged), paths["type_shares"])
-    return paths
-
-
 # Reference SQL for the tests (DuckDB).
 
 PREPARE_COHORT_EVENTS_SQL = COHORT_EVENTS_CTE + "SELECT * FROM cohort_rows"

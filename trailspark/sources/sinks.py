@@ -68,6 +68,17 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str | None, job: str) -> dict[str, DataFrame]:
+    """Write each table to the folder of its name in ``out_dir``, replacing the old one, and read it back.
+
+    Without ``out_dir`` the tables go to a new folder of the job in the shared scratch folder.
+    """
+    root = (out_dir or new_scratch_dir(spark, job)).rstrip("/")
+    for name, df in tables.items():
+        write_parquet(df, f"{root}/{name}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in tables}
+
+
 def write_by_event_type(events: DataFrame, root: str) -> None:
     """One CSV folder per use case and event type (``use_case=../event_type=..``); null types dropped."""
     write_csv(events.where(F.col("event_type").isNotNull()), root, ["use_case", "event_type"])
