@@ -4,7 +4,8 @@ The join is a sparse product of the document by n-gram incidence matrix with its
 documents. Bounds that follow from the set sizes keep most pairs out of it and lose none:
 
 * in any fixed order of all n-grams, alike sets have a common one among their first few, so only these
-  entries of a row decide what it is compared with. N-grams of rare words come first in the order;
+  entries of a row decide what it is compared with. N-grams of rare words come first in the order, and those
+  of passages that many documents share come last;
 * alike sets have similar sizes, so a column is cut into classes of similar rows.
 
 Rows with a column in common lie in one block where possible. A task gets the whole texts of one or two
@@ -12,8 +13,8 @@ blocks, multiplies them, and returns only links that connect what it has found a
 Documents with equal sets are one row of the matrix.
 
 Links are wanted for connected groups. So each block is first multiplied with itself and the head of its
-column, which joins the blocks of a large group; then blocks are paired only through columns whose rows
-are not connected yet.
+column, which joins the blocks of a large group. Then only columns whose rows are not connected yet count: the
+rows outside a column's largest group visit the blocks of the others, and the large group itself stays.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ from trailspark.sources.sinks import stage
 #: Words listed as common make up at least this share of some piece of text.
 COMMON_SHARE = 1 / (1 << 19)
 MAX_COMMON_WORDS = 1 << 18
+#: N-grams listed as common occur at least so often in some batch of texts.
+COMMON_NGRAM_COUNT = 3
+MAX_COMMON_NGRAMS = 1 << 18
+#: An n-gram's place in the order is its rarest word's level, or for a common one this and its own.
+NGRAM_LEVEL = 32
 CHUNK_DOCS = 256
 #: A block has about so many n-grams, and each row counts for some more, so that it has at most 512 rows.
 BLOCK_NGRAMS = 1 << 16
@@ -43,14 +49,23 @@ CHUNK_COLUMNS = 1 << 12
 
 
 class NgramSets:
-    """Sets of ``n``-word shingles as sorted arrays: the highest bits say how common a shingle's rarest
-    word is, the rest is a hash. ``common`` has the hashes of common words and the logarithms of their counts."""
+    """Sets of ``n``-word shingles as sorted arrays: the highest bits say how common a shingle or its rarest
+    word is, the rest is a hash. ``common`` has the hashes of common words and n-grams (``kind`` 0 and 1) and the
+    logarithms of their counts."""
 
     def __init__(self, n: int, percent: int, common: pd.DataFrame):
         self.n, self.percent = n, percent
-        self.words = common["word"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(self.words)
-        self.words, self.levels = self.words[order], common["level"].to_numpy(np.uint64)[order]
+        self.words, self.levels = self._listed(common[common["kind"] == 0])
+        self.ngrams, self.ngram_levels = self._listed(common[common["kind"] == 1])
+        # Most n-grams aren't listed, and a look at some bits of their hash tells.
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self.ngrams >> np.uint64(34)] = True
+
+    @staticmethod
+    def _listed(common: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = common["hash"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(found)
+        return found[order], common["level"].to_numpy(np.uint64)[order]
 
     def of(self, texts: pd.Series) -> Iterator[np.ndarray]:
         """The set of each text. One with fewer than ``n`` words has them all as its only shingle."""
@@ -64,6 +79,13 @@ class NgramSets:
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
             levels = np.where(self.words[at] == hashes, self.levels[at], np.uint64(0))
         windows = self._windows(hashes, levels, self.n)
+        hashed = windows & np.uint64((1 << 56) - 1)
+        maybe = np.flatnonzero(self.maybe[hashed >> np.uint64(34)])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(self.ngrams, hashed[maybe]), len(self.ngrams) - 1)
+            listed = self.ngrams[at] == hashed[maybe]
+            maybe, at = maybe[listed], at[listed]
+            windows[maybe] = hashed[maybe] | (np.uint64(NGRAM_LEVEL) + self.ngram_levels[at]) << np.uint64(56)
         end = 0
         for count in counts.tolist():
             start, end = end, end + count
@@ -80,31 +102,40 @@ class NgramSets:
         for k in range(size):
             value = mix(value * np.uint64(0x100000001B3) + hashes[k:k + n])
             level = np.minimum(level, levels[k:k + n])
-        return level << np.uint64(56) | value >> np.uint64(8)
+        return np.minimum(level, np.uint64(NGRAM_LEVEL - 1)) << np.uint64(56) | value >> np.uint64(8)
+
+    @classmethod
+    def hashes(cls, words: np.ndarray, n: int) -> np.ndarray:
+        """The shingles of a stretch of words, as far as they don't depend on what is common."""
+        return cls._windows(words, np.zeros(len(words), np.uint64), n)
 
     def first(self, ngrams: np.ndarray) -> np.ndarray:
         """The n-grams of which an alike set has at least one among its own first ones."""
         return ngrams[:len(ngrams) - -(-self.percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
 
 
-def _common_words(docs: DataFrame) -> pd.DataFrame:
-    """Hashes of the most common words, with the base-2 logarithms of their counts.
+def _common(docs: DataFrame, n: int) -> pd.DataFrame:
+    """Hashes of the most common words and n-grams, with the base-2 logarithms of their counts.
 
-    Any list gives right results; this one keeps frequent phrases out of the product. Each batch of
-    text reports the words that occur often in it, and the list has at most ``MAX_COMMON_WORDS``.
+    Any list gives right results; this one keeps frequent phrases and passages out of the product. Each batch of
+    text reports what occurs often in it, and both lists are bounded.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [hash_words(batch["text"].iloc[i:i + CHUNK_DOCS].tolist(), NOT_SPACE)[0]
-                     for i in range(0, len(batch), CHUNK_DOCS)]
-            words, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts >= max(3, COMMON_SHARE * counts.sum())
-            yield pd.DataFrame({"word": words[often].view(np.int64), "n": counts[often]})
+            found = np.concatenate([hash_words(batch["text"].iloc[i:i + CHUNK_DOCS].tolist(), NOT_SPACE)[0]
+                                    for i in range(0, len(batch), CHUNK_DOCS)])
+            for kind, hashes in enumerate((found, NgramSets.hashes(found, n))):
+                values, counts = np.unique(hashes, return_counts=True)
+                often = counts >= max(COMMON_NGRAM_COUNT, 0 if kind else COMMON_SHARE * counts.sum())
+                yield pd.DataFrame({"kind": kind, "hash": values[often].view(np.int64), "n": counts[often]})
 
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "word").limit(MAX_COMMON_WORDS)
-    return common.select("word", F.floor(F.log2("n")).cast("long").alias("level")).toPandas()
+    counts = stage(docs.sparkSession, docs.select("text").mapInPandas(count, "kind int, hash long, n long").groupBy("kind", "hash").agg(
+        F.sum("n").alias("n")), "common-words")
+    common = [counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "hash").limit(most)
+              for kind, most in enumerate((MAX_COMMON_WORDS, MAX_COMMON_NGRAMS))]
+    level = F.least(F.floor(F.log2("n")), F.lit(NGRAM_LEVEL - 2)).cast("long").alias("level")
+    return common[0].union(common[1]).select("kind", "hash", level).toPandas()
 
 
 def _set_id(ngrams: np.ndarray) -> str:
@@ -180,7 +211,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     its group, null where no document of the group has an id or words."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    sets = NgramSets(n, percent, _common_words(docs))
+    sets = NgramSets(n, percent, _common(docs, n))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     described = docs.select("doc_id", "text_key", _describe(F.col("text"), sets).alias("d")).select("doc_id", "text_key", "d.*")
     described = stage(spark, described.withColumn("node", F.xxhash64("set_id")), "ngram-sets")
@@ -213,13 +244,20 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     grouped = entries.join(blocks.select("node", "block"), "node").join(groups, "node", "left").select(
         "column", "node", "block", F.coalesce("component", "node").alias("group"))
-    apart = grouped.groupBy("column").agg(F.min("group").alias("one"), F.max("group").alias("two")).where("one <> two")
-    grouped = stage(spark, grouped.join(apart.select("column"), "column"), "open-incidence")
-    others = grouped.groupBy("column", F.col("block").alias("other")).agg(
-        F.min("group").alias("one"), F.max("group").alias("two"))
-    across = grouped.join(others, "column").where("block <> other and (one <> group or two <> group)")
-    product = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("product")
-    more = _links(rows, across.select(product, "node").distinct(), sets)
+    grouped = stage(spark, grouped, "grouped-incidence")
+    sizes = grouped.groupBy("column", "group").agg(F.count(F.lit(1)).alias("rows"))
+    apart = sizes.groupBy("column").agg(F.max_by("group", F.struct("rows", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    grouped = stage(spark, grouped.join(apart.where("groups > 1"), "column"), "open-incidence")
+    hosts = grouped.groupBy("column", F.col("block").alias("host")).agg(F.min("group").alias("one"), F.max("group").alias("two"))
+    visits = grouped.where("group <> largest").join(hosts, "column").where("block <> host and (one <> group or two <> group)")
+    visits = stage(spark, visits.select("host", "node").distinct(), "visits")
+    # A host with many visitors gets them in parts.
+    parts = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) * ROW_NGRAMS / BLOCK_NGRAMS).alias("parts"))
+    visiting = visits.join(parts, "host").select("host", F.pmod(F.hash("node"), F.col("parts")).alias("part"), "node")
+    staying = grouped.select(F.col("block").alias("host"), "node").distinct().join(parts, "host").select(
+        "host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "node")
+    product = F.xxhash64("host", "part").alias("product")
+    more = _links(rows, visiting.union(staying).select(product, "node").distinct(), sets)
     groups = connected_components(links.union(more))
 
     placed = described.join(groups, "node", "left").withColumn(
