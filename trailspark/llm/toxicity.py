@@ -150,8 +150,8 @@ def learn_toxicity(examples: DataFrame, *, per_class: int = 4000, least_share: f
 
     Learns from at most ``per_class`` examples of each label, chosen by a hash of their ids; votes are
     weighted so that both labels count as often as they occur. A fragment is telling if the share of toxic
-    examples among those that have it is surely (three standard errors) above ``least_share``. Rows without
-    an id, a text or a label are left out.
+    votes among the examples that have it is surely (three standard errors) above ``least_share``. Rows
+    without an id, a text or a label are left out.
     """
     spark = examples.sparkSession
     labelled = examples.where("doc_id is not null and text is not null and toxic in (0, 1)")
@@ -175,7 +175,8 @@ def learn_toxicity(examples: DataFrame, *, per_class: int = 4000, least_share: f
 
     counted = sample.mapInPandas(count, "piece string, toxic long, clean long").groupBy("piece").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    toxic, clean = F.col("toxic") * votes.get(1, 1.0), F.col("clean") * votes.get(0, 1.0)
+    share = toxic / (toxic + clean)
     n = F.col("toxic") + F.col("clean")
     surely = (share + 4.5 / n - 3 * F.sqrt((share * (1 - share) + 2.25 / n) / n)) / (1 + 9 / n)
     telling = counted.where(surely > least_share).orderBy("piece").collect()
