@@ -220,10 +220,10 @@ def test_nearest_examples_are_exact():
         weights = np.array([rng.random() for _ in range(4)])
         vectors.append(dict(zip(rng.sample(range(40), 4), weights / np.linalg.norm(weights))))
     index = toxicity.BlockMaxIndex(vectors, 40)
-    for query in vectors[:50]:
+    for query, found in zip(vectors[:50], index.nearest(vectors[:50], 6)):
         scores = [(round(sum(w * v.get(t, 0) for t, w in query.items()), 6), -i) for i, v in enumerate(vectors)]
         expected = [-i for s, i in sorted(scores, reverse=True)[:6] if s > 0]
-        assert [i for _, i in index.nearest(query, 6)] == expected
+        assert [i for _, i in found] == expected
 
 
 def test_toxicity_of_held_out_texts(spark):
@@ -233,8 +233,9 @@ def test_toxicity_of_held_out_texts(spark):
     examples = spark.createDataFrame([*rows[:300], (None, "x", 1), (999, None, 0)], "doc_id long, text string, toxic int")
     model = toxicity.learn_toxicity(examples)
     counter = toxicity.FragmentCounter(list(model.chosen))
-    assert all((model.score(counter.count(text))[0] >= 0.7) == bool(label) for _, text, label in rows[300:])
-    assert model.score(counter.count(None))[0] < 0.3
+    scores = [score for score, _ in model.scores([counter.count(text) for _, text, _ in rows[300:]])]
+    assert all((score >= 0.7) == bool(label) for score, (_, _, label) in zip(scores, rows[300:]))
+    assert model.scores([counter.count(None)])[0][0] < 0.3
 
 
 def test_templates_fold_and_refuse():

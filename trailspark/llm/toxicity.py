@@ -28,7 +28,9 @@ from pyspark.sql.functions import pandas_udf
 from trailspark.sources.sinks import stage
 
 FRAGMENT = 5
+#: Vectors in a block of the index, and queries that are searched at once.
 BLOCK = 64
+QUERIES = 1024
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -69,39 +71,68 @@ class FragmentCounter:
 
 
 class BlockMaxIndex:
-    """Unit vectors in an inverted index, with each term's largest weight in each block of vectors."""
+    """Unit vectors in an inverted index by blocks, with each term's largest weight in each block.
+
+    Vectors with the same heaviest terms share a block, so that few blocks can hold a query's nearest ones.
+    A block's postings are its terms and their weights in each of its vectors.
+    """
 
     def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        self.n = len(vectors)
-        n_blocks = -(-self.n // BLOCK)
-        self.block_max = np.zeros((n_terms, n_blocks), np.float32)
-        postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings.setdefault((i // BLOCK, term), []).append((i % BLOCK, weight))
-                self.block_max[term, i // BLOCK] = max(self.block_max[term, i // BLOCK], weight)
-        self.postings = {key: (np.array([p[0] for p in found]), np.array([p[1] for p in found]))
-                         for key, found in postings.items()}
-
-    def nearest(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """The ``k`` vectors of largest positive cosine with a unit vector; the first of equal ones."""
-        if not query or not self.n:
-            return []
-        terms = list(query)
-        bounds = np.array([query[t] for t in terms]) @ self.block_max[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-5:
-                break
-            scores = np.zeros(BLOCK)
-            for term in terms:
-                if (block, term) in self.postings:
-                    where, weights = self.postings[block, term]
-                    scores[where] += query[term] * weights
-            found = np.flatnonzero(scores > 0)
-            best = sorted(best + [(round(float(scores[i]), 9), block * BLOCK + int(i)) for i in found],
-                          key=lambda b: (-b[0], b[1]))[:k]
-        return best
+        self.n_terms = n_terms
+        order = sorted((i for i, v in enumerate(vectors) if v),
+                       key=lambda i: (sorted(vectors[i], key=lambda t: (-vectors[i][t], t)), i))
+        self.blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for start in range(0, len(order), BLOCK):
+            members = order[start:start + BLOCK]
+            terms = sorted(set().union(*(vectors[i] for i in members)))
+            place = {t: at for at, t in enumerate(terms)}
+            weights = np.zeros((len(terms), len(members)))
+            for column, i in enumerate(members):
+                for term, weight in vectors[i].items():
+                    weights[place[term], column] = weight
+            self.blocks.append((np.array(members), np.array(terms), weights))
+        self.block_max = np.zeros((n_terms, len(self.blocks)))
+        for number, (_, terms, weights) in enumerate(self.blocks):
+            self.block_max[terms, number] = weights.max(axis=1)
+
+    def nearest(self, queries: list[dict[int, float]], k: int) -> list[list[tuple[float, int]]]:
+        """For each unit vector, the ``k`` vectors of largest positive cosine; the first of equal ones.
+
+        Every query opens its most promising block first. Then each block is opened once, for all queries
+        that could still find a nearer vector in it.
+        """
+        found: list[list[tuple[float, int]]] = []
+        for start in range(0, len(queries), QUERIES):
+            found += self._nearest(queries[start:start + QUERIES], k)
+        return found
+
+    def _nearest(self, queries: list[dict[int, float]], k: int) -> list[list[tuple[float, int]]]:
+        if not self.blocks:
+            return [[] for _ in queries]
+        dense = np.zeros((len(queries), self.n_terms))
+        for row, query in enumerate(queries):
+            dense[row, list(query)] = list(query.values())
+        bounds = dense @ self.block_max
+        cosines, ids = np.zeros((len(queries), k)), np.full((len(queries), k), -1)
+
+        def open_block(number: int, rows: np.ndarray) -> None:
+            members, terms, weights = self.blocks[number]
+            scores = np.round(dense[np.ix_(rows, terms)] @ weights, 9)
+            better = scores.max(axis=1) >= cosines[rows, -1]
+            rows, scores = rows[better], scores[better]
+            all_scores = np.hstack([cosines[rows], scores])
+            all_ids = np.hstack([ids[rows], np.broadcast_to(members, scores.shape)])
+            best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
+            cosines[rows], ids[rows] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
+
+        first = bounds.argmax(axis=1)
+        for number in np.unique(first):
+            open_block(number, np.flatnonzero(first == number))
+        for number in range(len(self.blocks)):
+            rows = np.flatnonzero((bounds[:, number] > 0) & (bounds[:, number] >= cosines[:, -1] - 1e-8) & (first != number))
+            if len(rows):
+                open_block(number, rows)
+        return [[(float(c), int(i)) for c, i in zip(*row) if c > 0] for row in zip(cosines, ids)]
 
 
 @dataclass(frozen=True)
@@ -131,12 +162,13 @@ class ToxicityModel:
     def index(self) -> BlockMaxIndex:
         return BlockMaxIndex([self.vector(dict(e[0])) for e in self.entries], len(self.chosen))
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """The score of a text with these fragments, and the ids of the examples that speak for it."""
-        if counts:
-            near = self.index.nearest(self.vector(counts), self.neighbours)
-        else:
-            near = [(1.0, i) for i, e in enumerate(self.entries) if not e[0]]
+    def scores(self, texts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+        """For the fragments of each text, its score and the ids of the examples that speak for it."""
+        without = [(1.0, i) for i, e in enumerate(self.entries) if not e[0]]
+        found = self.index.nearest([self.vector(counts) for counts in texts], self.neighbours)
+        return [self._vote(near if counts else without) for counts, near in zip(texts, found)]
+
+    def _vote(self, near: list[tuple[float, int]]) -> tuple[float, list[int]]:
         toxic, votes = self.doubt * self.share, self.doubt
         for cosine, i in near:
             weight = cosine ** self.sharpness
@@ -216,14 +248,10 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     @pandas_udf("score double, evidence array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         counter = _counter(model.chosen)
-        known: dict[tuple, tuple[float, list[int]]] = {}
-        out = []
-        for text in texts:
-            counts = counter.count(text)
-            key = tuple(sorted(counts.items()))
-            if key not in known:
-                known[key] = model.score(counts)
-            out.append(known[key])
+        keys = [tuple(sorted(counter.count(text).items())) for text in texts]
+        distinct = list(dict.fromkeys(keys))
+        known = dict(zip(distinct, model.scores([dict(key) for key in distinct])))
+        out = [known[key] for key in keys]
         return pd.DataFrame(out, columns=["score", "evidence"])
 
     return score(text)
