@@ -210,7 +210,7 @@ def test_languages_of_held_out_texts(spark):
                                      "lang string, text string")
     model = language_id.CompressionClassifier(language_id.learn_dictionaries(examples), 0.01)
     assert all(model.classify(say(lang, n))[0] == lang for lang in sounds for n in (4, 30, 900) for _ in range(10))
-    assert [model.classify(t)[0] for t in (None, "", "12 !")] == ["und"] * 3
+    assert [model.classify(t)[0] for t in (None, "", "12 !", "\u00bd \u00b2 \u2460")] == ["und"] * 4
 
 
 def test_nearest_examples_are_exact():

@@ -11,7 +11,6 @@ that every part of a long text is held against the dictionary and not against th
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import pandas as pd
@@ -28,7 +27,6 @@ SHORT_REPEATS = 4
 #: A margin is measured in whole bytes, so that of a shorter text says too little to reject it.
 JUDGED_BYTES = 150
 
-_LETTER = re.compile(r"[^\W\d_]")
 _DROPPED = bytes(c for c in range(33, 128) if not chr(c).isalpha())
 _SPACED = bytes(32 if c < 33 else c for c in range(256))
 
@@ -47,14 +45,17 @@ def _plain(text: str) -> bytes:
 
 def learn_dictionaries(examples: DataFrame, *, lang_col: str = "lang", text_col: str = "text",
                        texts_per_language: int = 400, chars_per_text: int = 400) -> LanguageDictionaries:
-    """Dictionaries from labelled texts: ``texts_per_language`` different ones, the first
-    ``chars_per_text`` characters of each.
+    """Dictionaries from labelled texts: pieces of ``texts_per_language`` different ones, of
+    ``chars_per_text`` characters each.
 
-    The sample is chosen by a hash of the text, so it doesn't depend on row order and a text that is
-    repeated counts once. Rows without a language or a text are left out.
+    The sample, and where in its text a piece begins, is chosen by a hash of the text. So it doesn't depend
+    on row order, every part of a text can serve, and a text that is repeated counts once. Rows without a
+    language or a text are left out.
     """
+    text = F.col(text_col)
+    starts = F.greatest(F.length(text) - chars_per_text + 1, F.lit(1))
     pieces = (examples.select(F.col(lang_col).cast("string").alias("lang"),
-                              F.left(F.col(text_col), F.lit(chars_per_text)).alias("piece"))
+                              F.substring(text, F.pmod(F.xxhash64(text), starts).cast("int") + 1, F.lit(chars_per_text)).alias("piece"))
               .where("lang is not null and piece rlike '\\\\p{L}'").distinct()
               .withColumn("order", F.xxhash64("piece")))
     chosen = (pieces.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece")))
@@ -88,7 +89,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, bool]:
         """The language, a score from 0 to 1 that grows with the margin, and whether it is accepted."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         plain = _plain(text)
         if len(plain) < SHORT_BYTES:
