@@ -1,77 +1,121 @@
-"""An event table keyed by ``event_id`` that batches and micro-batches merge into.
+"""An event table, and tables summed up from it, that batches and micro-batches merge into.
 
-The table holds, per event, the delivery that wins under
-:func:`trailspark.operators.events.delivery_order` (latest ingestion first), as raw touchpoint
-columns. It is partitioned by a hash bucket of ``event_id``; a merge rewrites only the buckets
-its rows touch, using dynamic partition overwrite.
+The event table holds, per event, the delivery that wins under
+:func:`trailspark.operators.events.delivery_order` (latest ingestion first), as raw touchpoint columns.
+A summary has rows for each key (a day, a journey) that follow from the key's events alone.
 
-A merge is idempotent and order-free: merging a batch twice, or batches in any order, gives the
-same table. That is what makes restarts safe: a micro-batch replayed after a failure (Structured
-Streaming's ``foreachBatch`` is at-least-once) changes nothing. Merged batch ids are recorded in
-a small log next to the table.
+All tables are cut into buckets by a hash of their key. A batch writes the buckets that it touches anew,
+into folders of its own, and nothing of it counts until one last small file names these folders. So a
+batch that is stopped anywhere leaves every table as it was and can start over, and readers never see half
+of it. Merging a batch twice, or batches in any order, gives the same tables. Replaced folders stay, for
+those who still read them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailspark.operators.events import latest_delivery
-from trailspark.session import scratch_root
+from trailspark.sources.sinks import stage
 from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, path_exists
 
 BUCKET = "_bucket"
+EVENTS = "events"
+COMMIT_SCHEMA = "number long, batch_id string, table string, bucket int, folder string, n_rows long"
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A table with rows per key: ``events`` gives raw touchpoints their key (null keys have no rows), and
+    ``rows`` makes a key's rows from all its events."""
+
+    name: str
+    keys: tuple[str, ...]
+    schema: str
+    events: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
 
 
 class EventStore:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64, order=None):
+    def __init__(self, spark: SparkSession, path: str, summary: Summary | None = None, buckets: int = 64, order=None):
         self.spark = spark
-        self.order = order
         self.path = path.rstrip("/")
-        self.table = f"{self.path}/events"
-        self.log = f"{self.path}/merged_batches"
+        self.summary = summary
         self.buckets = buckets
-
-    def _raw(self) -> DataFrame:
-        if not path_exists(self.spark, self.table):
-            return self.spark.createDataFrame([], TOUCHPOINT_SCHEMA + f", {BUCKET} int")
-        return self.spark.read.schema(TOUCHPOINT_SCHEMA + f", {BUCKET} int").parquet(self.table)
+        self.order = order
 
     def read(self) -> DataFrame:
         """The current latest delivery per event (raw touchpoint columns)."""
-        return self._raw().select(*TOUCHPOINT_COLUMNS)
-
-    def is_merged(self, batch_id: str) -> bool:
-        if not path_exists(self.spark, self.log):
-            return False
-        return self.spark.read.parquet(self.log).where(F.col("batch_id") == str(batch_id)).limit(1).count() > 0
+        return self._read(EVENTS, TOUCHPOINT_SCHEMA)
 
-    def record(self, batch_id: str) -> None:
-        """Note a batch as fully merged (call after every table derived from it is written)."""
-        self.spark.createDataFrame([(str(batch_id),)], "batch_id string").write.mode("append").parquet(self.log)
+    def read_summary(self) -> DataFrame:
+        return self._read(self.summary.name, self.summary.schema)
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64("event_id"), F.lit(self.buckets)).cast("int"))
+    def is_merged(self, batch_id: str) -> bool:
+        return not self._commits().where(F.col("batch_id") == batch_id).isEmpty()
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge a batch of raw touchpoints; return (previous, current) rows of its event ids.
+    def merge(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Merge raw touchpoints into the event table and bring the summary of every key they touch up to date.
 
-        Both returned tables are materialised in the shared scratch folder before the table is
-        rewritten, so callers can use them to find the journeys, days or keys the batch changed.
-        Only the buckets the batch touches are read (partition pruning) and rewritten.
+        Keys are touched by an event's new delivery and by the one it replaces. Only the buckets of the
+        batch's events and of the touched keys are written.
         """
-        staging = f"{scratch_root(self.spark)}/event-store-merge-{uuid.uuid4().hex[:12]}"
-        self._bucket(latest_delivery(batch.select(*TOUCHPOINT_COLUMNS), self.order)).write.parquet(staging + "/incoming")
-        incoming = self.spark.read.parquet(staging + "/incoming")
-        touched = incoming.select(BUCKET).distinct()
-        ids = incoming.select("event_id").distinct()
-        existing = self._raw().join(F.broadcast(touched), BUCKET, "left_semi")
-        existing.join(ids, "event_id", "left_semi").select(*TOUCHPOINT_COLUMNS).write.parquet(staging + "/previous")
-        latest_delivery(existing.unionByName(incoming), self.order).write.parquet(staging + "/merged")
-        merged = self.spark.read.parquet(staging + "/merged")
-        merged.join(ids, "event_id", "left_semi").select(*TOUCHPOINT_COLUMNS).write.parquet(staging + "/current")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.table))
-        return self.spark.read.parquet(staging + "/previous"), self.spark.read.parquet(staging + "/current")
+        incoming = stage(self.spark, latest_delivery(batch.select(*TOUCHPOINT_COLUMNS), self.order), "deliveries")
+        touched = self._buckets_of(incoming, ["event_id"])
+        before = self._read(EVENTS, TOUCHPOINT_SCHEMA, touched)
+        written = [self._write(EVENTS, latest_delivery(before.unionByName(incoming), self.order), ["event_id"], touched)]
+        if self.summary:
+            after = self._open(TOUCHPOINT_SCHEMA, written[0])
+            written.append(self._update_summary(incoming.select("event_id"), before, after, touched))
+        self._commit([entry for entries in written for entry in entries], batch_id)
+
+    def _update_summary(self, ids: DataFrame, before: DataFrame, after: DataFrame, touched: set[int]) -> list[tuple]:
+        summary, keys = self.summary, list(self.summary.keys)
+        changed = before.unionByName(after).join(ids, "event_id", "left_semi")
+        changed_keys = stage(self.spark, summary.events(changed).select(*keys).dropna().distinct(), "changed-keys")
+        untouched = self._read(EVENTS, TOUCHPOINT_SCHEMA, set(range(self.buckets)) - touched)
+        fresh = summary.rows(summary.events(untouched.unionByName(after)).join(changed_keys, keys, "left_semi"))
+        key_buckets = self._buckets_of(changed_keys, keys)
+        kept = self._read(summary.name, summary.schema, key_buckets).join(changed_keys, keys, "left_anti")
+        return self._write(summary.name, kept.unionByName(fresh), keys, key_buckets)
+
+    def _bucket(self, keys: list[str]) -> F.Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
+
+    def _buckets_of(self, rows: DataFrame, keys: list[str]) -> set[int]:
+        return {r[0] for r in rows.select(self._bucket(keys)).distinct().collect()}
+
+    def _commits(self) -> DataFrame:
+        if not path_exists(self.spark, f"{self.path}/commits"):
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits")
+
+    def _read(self, table: str, schema: str, buckets: set[int] | None = None) -> DataFrame:
+        newest = self._commits().where(F.col("table") == table).groupBy("bucket").agg(
+            F.max_by(F.struct("table", "bucket", "folder", "n_rows"), "number").alias("e")).select("e.*").collect()
+        return self._open(schema, [e for e in newest if buckets is None or e.bucket in buckets])
+
+    def _open(self, schema: str, entries: list[tuple]) -> DataFrame:
+        folders = [f"{self.path}/{table}/{folder}/{BUCKET}={bucket}" for table, bucket, folder, n_rows in entries if n_rows]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _write(self, table: str, rows: DataFrame, keys: list[str], buckets: set[int]) -> list[tuple]:
+        """Write whole buckets to a new folder; returns each one's table, number, folder and count of rows."""
+        folder = uuid.uuid4().hex
+        path = f"{self.path}/{table}/{folder}"
+        rows.withColumn(BUCKET, self._bucket(keys)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        counts = {}
+        if buckets:
+            counts = dict(self.spark.read.schema(f"{BUCKET} int").parquet(path).groupBy(BUCKET).count().collect())
+        return [(table, bucket, folder, counts.get(bucket, 0)) for bucket in sorted(buckets)]
+
+    def _commit(self, entries: list[tuple], batch_id: str | None) -> None:
+        number = (self._commits().agg(F.max("number")).first()[0] or 0) + 1
+        rows = [(number, batch_id, *entry) for entry in entries] or [(number, batch_id, None, None, None, 0)]
+        # One file, so that it is there as a whole or not at all.
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")

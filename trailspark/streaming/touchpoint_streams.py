@@ -2,9 +2,9 @@
 
 Every job reads the folder as a stream (new Parquet files, in arrival order), keeps its progress
 in a checkpoint folder, and can be stopped and restarted at any point. Jobs that maintain a
-keyed table merge each micro-batch into an :class:`~trailspark.streaming.event_store.EventStore`
-(idempotent, so a replayed micro-batch changes nothing); the quarantine job appends through the
-exactly-once file sink.
+keyed table merge each micro-batch into an :class:`~trailspark.streaming.event_store.EventStore`,
+as a whole or not at all, and a replayed micro-batch changes nothing; the quarantine job appends
+through the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from trailspark.functions.keys import journey_key, normalise_type
 from trailspark.operators import journeys as jr
 from trailspark.operators.events import DEDUPED_COLUMNS, counting_order
-from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, path_exists
-from trailspark.sources.sinks import stage
-from trailspark.streaming.event_store import EventStore
+from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA
+from trailspark.streaming.event_store import EventStore, Summary
 
 DEFAULT_LATENESS_DAYS = 30
 
@@ -94,80 +93,69 @@ def quarantine_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Daily distinct-event counts -----------------------------------------------------------------------
 
+def _with_date(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", F.to_date("event_ts"))
+
+
+def day_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy("use_case", "event_date", normalise_type("event_type").alias("event_type")).agg(
+        F.count(F.lit(1)).alias("n_events"))
+
+
+DAY_COUNTS = Summary("counts", ("use_case", "event_date"), "use_case string, event_date date, event_type string, n_events long",
+                     _with_date, day_counts)
+
+
+def _daily_store(spark: SparkSession, state_dir: str) -> EventStore:
+    return EventStore(spark, f"{state_dir}/store", DAY_COUNTS, order=counting_order)
+
+
 def daily_type_counts(spark: SparkSession, landing_dir: str, state_dir: str,
                       lateness_days: int = DEFAULT_LATENESS_DAYS, files_per_trigger: int | None = None,
                       available_now: bool = True):
     """Count each event once, in the day and type of its latest row within the lateness limit.
 
-    Per micro-batch the counting rows are merged into a per-event store; the counts of the days
-    the batch changed (old and new day of every touched event) are recomputed from the store and
-    replace their previous values.
+    The days that a micro-batch changes (old and new day of every touched event) are counted anew from
+    the event table.
     """
-    store = EventStore(spark, f"{state_dir}/store", order=counting_order)
-    counts_path = f"{state_dir}/counts"
+    store = _daily_store(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counting = batch.where(~late_condition(lateness_days))
-        previous, current = store.merge(counting)
-        days = previous.select("use_case", F.to_date("event_ts").alias("event_date")).union(
-            current.select("use_case", F.to_date("event_ts").alias("event_date"))).distinct()
-        _replace_day_counts(spark, store, counts_path, days)
+        store.merge(batch.where(~late_condition(lateness_days)))
 
     stream = touchpoint_stream(spark, landing_dir, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now)
 
 
-def day_counts(events: DataFrame) -> DataFrame:
-    return events.select("use_case", F.to_date("event_ts").alias("event_date"),
-                         normalise_type("event_type").alias("event_type")).groupBy(
-        "use_case", "event_date", "event_type").agg(F.count(F.lit(1)).alias("n_events"))
-
-
-def _replace_day_counts(spark: SparkSession, store: EventStore, counts_path: str, days: DataFrame) -> None:
-    days = F.broadcast(days.persist())  # at most use cases x days in the batch
-    events = (store.read().where(F.col("event_ts").isNotNull())
-              .withColumn("event_date", F.to_date("event_ts"))
-              .join(days, ["use_case", "event_date"], "left_semi").drop("event_date"))
-    fresh = day_counts(events)
-    if path_exists(spark, counts_path):
-        fresh = spark.read.parquet(counts_path).join(days, ["use_case", "event_date"], "left_anti").unionByName(fresh)
-    stage(spark, fresh, "daily-counts").write.mode("overwrite").parquet(counts_path)
-
-
 def daily_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/counts").select("use_case", "event_date", "event_type", "n_events")
+    return _daily_store(spark, state_dir).read_summary()
 
 
 # Journey transitions ---------------------------------------------------------------------------------
 
+JOURNEY_EDGES = Summary("edges", ("use_case", "journey_key"),
+                        "use_case string, journey_key string, source string, target string, weight long",
+                        deduped_view, jr.customer_transitions)
+
+
 def journey_transitions(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None,
                         available_now: bool = True):
     """Keep per-journey transition edges current while events arrive out of time order.
 
-    A micro-batch is merged into the event store; every journey it touches (through the new or
-    the replaced delivery of an event) has its edges recomputed from the store, so a late event
-    placed between two earlier ones replaces their pair with two pairs.
+    Every journey that a micro-batch touches (through the new or the replaced delivery of an event) has
+    its edges computed anew from the event table, so a late event placed between two earlier ones
+    replaces their pair with two pairs.
     """
-    store = EventStore(spark, f"{state_dir}/store")
-    edges_path = f"{state_dir}/edges"
+    store = EventStore(spark, f"{state_dir}/store", JOURNEY_EDGES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous, current = store.merge(batch)
-        keys = ["use_case", "journey_key"]
-        touched = deduped_view(previous).select(*keys).union(deduped_view(current).select(*keys)).where(
-            F.col("journey_key").isNotNull()).distinct().persist()
-        events = deduped_view(store.read()).where(F.col("journey_key").isNotNull()).join(touched, keys, "left_semi")
-        table = jr.customer_transitions(events)
-        if path_exists(spark, edges_path):
-            table = spark.read.parquet(edges_path).join(touched, keys, "left_anti").unionByName(table)
-        stage(spark, table, "journey-edges").write.mode("overwrite").parquet(edges_path)
-        touched.unpersist()
+        store.merge(batch)
 
     stream = touchpoint_stream(spark, landing_dir, files_per_trigger)
     return _run(stream.writeStream.foreachBatch(merge), f"{state_dir}/checkpoint", available_now)
 
 
 def transition_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    edges = spark.read.parquet(f"{state_dir}/edges")
+    edges = EventStore(spark, f"{state_dir}/store", JOURNEY_EDGES).read_summary()
     return edges.groupBy("use_case", F.col("source").alias("event_type"), F.col("target").alias("next_event_type")).agg(
         F.sum("weight").cast("long").alias("n"))
