@@ -238,6 +238,13 @@ def test_toxicity_of_held_out_texts(spark):
     assert model.scores([counter.count(None)])[0][0] < 0.3
 
 
+def test_toxicity_without_examples(spark):
+    model = toxicity.learn_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    texts = spark.createDataFrame([("some words",), ("",), (None,)], "text string")
+    found = texts.select(toxicity.toxicity_of(texts.text, model).alias("found")).collect()
+    assert [(r.found.score, r.found.evidence) for r in found] == [(0.0, [])] * 3
+
+
 def test_templates_fold_and_refuse():
     folded = chat_template.Template("a{{ 'b' + 'c' }}{% if 1 == 2 %}x{% else %}d{% endif %}")
     assert list(folded.render()) == [("abcd", False)]
@@ -263,7 +270,10 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.c", "int x;"), ("a/b/c/y.c", None),
              ("a/b/COPYING.txt", "Licensed under the Apache License, Version 2.0."), ("z.c", "the license"),
              ("a/b/own.c", "x\n# Licensed under CC BY 4.0.\ny"), (None, "")]
-    found = license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string"))
+    frame = spark.createDataFrame([(*file, "g", i) for i, file in enumerate(files)], "path string, text string, grant string, below int")
+    found = license_scan.scan_licenses(frame)
+    assert {(r.path, r.grant, r.below) for r in found.collect()} == {(path, "g", i) for i, (path, _) in enumerate(files)}
+    assert license_scan.scan_licenses(frame.limit(0)).isEmpty()
     assert {r.path: (r.license, r.origin, r.license_path) for r in found.collect()} == {
         "a/LICENSE": ("MIT", "notice", None), "a/x.c": ("MIT", "inherited", "a/LICENSE"),
         "a/b/c/y.c": ("Apache-2.0", "inherited", "a/b/COPYING.txt"), "a/b/COPYING.txt": ("Apache-2.0", "notice", None),

@@ -148,13 +148,13 @@ def scan_licenses(files: DataFrame, templates: tuple[tuple[str, str], ...] = LIC
     depths = F.sequence(F.lit(0), F.when(F.col("below") == "", 0).otherwise(F.size(parts)))
     above = folders.select("below", F.explode(depths).alias("depth")).withColumn(
         "folder", F.array_join(F.slice(parts, 1, F.col("depth")), "/"))
-    nearest = above.join(grants, "folder").groupBy("below").agg(F.max_by("grant", "depth").alias("grant"))
+    nearest = above.join(grants, "folder").groupBy(F.col("below").alias("_below")).agg(F.max_by("grant", "depth").alias("_grant"))
 
     own = F.col("license").isNotNull()
-    joined = found.withColumn("below", F.when(~own, _folder(F.col("path")))).join(nearest, "below", "left")
+    joined = found.withColumn("_below", F.when(~own, _folder(F.col("path")))).join(nearest, "_below", "left")
     return joined.select(
         *[c for c in found.columns if c not in ("license", "similarity")],
-        F.coalesce("license", "grant.license").alias("license"),
-        F.coalesce("similarity", "grant.similarity").alias("similarity"),
-        F.when(own, "notice").when(F.col("grant").isNotNull(), "inherited").alias("origin"),
-        F.when(~own, F.col("grant.license_path")).alias("license_path"))
+        F.coalesce("license", "_grant.license").alias("license"),
+        F.coalesce("similarity", "_grant.similarity").alias("similarity"),
+        F.when(own, "notice").when(F.col("_grant").isNotNull(), "inherited").alias("origin"),
+        F.when(~own, F.col("_grant.license_path")).alias("license_path"))
