@@ -12,6 +12,7 @@ from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -121,6 +122,39 @@ def test_ngram_join_finds_the_groups_of_all_pairs(docs, empty, monkeypatch, bloc
     assert ngram_join.link_near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(9)
+    passages = [_text(rng, 30, 10_000) for _ in range(3)]
+    texts = [f"{_text(rng, 60, 10_000)} {passages[i % 3]} {_text(rng, 60, 10_000)}" for i in range(90)]
+    rows = [*enumerate(texts), (90, texts[0] + " more")]
+    compared, links = [], ngram_join._links
+
+    def counted(rows, products, sets):
+        compared.append(products.select("node").distinct().count())
+        return links(rows, products, sets)
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    found = {r.doc_id: r.component_id for r in ngram_join.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {**{i: i for i in range(90)}, 90: 0}
+    assert compared == [2, 0]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_alike_sets_have_a_part_in_common(percent):
+    rng = np.random.default_rng(1)
+    sets = ngram_join.NgramSets(3, percent, pd.DataFrame({"kind": [], "hash": [], "level": []}))
+    n_alike = 0
+    for _ in range(3000):
+        values = rng.integers(0, 1 << 62, int(np.exp(rng.uniform(0, 6)))).astype(np.uint64)
+        most = len(values) * (100 - percent) // percent + 1
+        one, new = np.unique(values), values[:rng.integers(0, most + 1)] + np.uint64(1 << 62)
+        other = np.unique(np.concatenate([values[rng.integers(0, most + 1):], new]))
+        if 100 * len(np.intersect1d(one, other)) >= percent * len(np.union1d(one, other)):
+            n_alike += 1
+            assert len(np.intersect1d(sets.parts(one), sets.parts(other)))
+    assert n_alike > 500
+
+
 def test_a_clean_text_stays_beside_a_copy_with_its_id(spark):
     rng = random.Random(8)
     one, other = _text(rng, 60), _text(rng, 60)

@@ -6,7 +6,9 @@ documents. Bounds that follow from the set sizes keep most pairs out of it and l
 * in any fixed order of all n-grams, alike sets have a common one among their first few, so only these
   entries of a row decide what it is compared with. N-grams of rare words come first in the order, and those
   of passages that many documents share come last;
-* alike sets have similar sizes, so a column is cut into classes of similar rows.
+* alike sets have similar sizes, so a column is cut into classes of similar rows;
+* alike sets differ in few n-grams. Dealt into more parts than these, they have at least one part in common as a
+  whole. Texts that only share a phrase or a passage rarely do, so they are not compared.
 
 Rows with a column in common lie in one block where possible. A task gets the whole texts of one or two
 blocks, multiplies them, and returns only links that connect what it has found alike: never all pairs.
@@ -113,6 +115,28 @@ class NgramSets:
         """The n-grams of which an alike set has at least one among its own first ones."""
         return ngrams[:len(ngrams) - -(-self.percent * len(ngrams) // 100) + 1] if len(ngrams) else ngrams
 
+    def parts(self, ngrams: np.ndarray) -> np.ndarray:
+        """Hashes of the parts of a set, of which an alike set has at least one, too.
+
+        The number of parts goes by the class of sizes, and sets of neighbouring classes meet in the upper one. Where
+        so many parts are empty that alike sets might have only these in common, the first n-grams are added.
+        """
+        if self.percent == 100 or not len(ngrams):
+            return ngrams[:0]
+        size, ratio = len(ngrams), 100 / self.percent
+        hashes = np.sort(mix(ngrams))
+        own = int(math.log(size) / math.log(ratio) + 1e-9)
+        found, sparse = [], False
+        for size_class in (own, own + 1):
+            differ = int(2 * ratio ** (size_class + 1) * (100 - self.percent) / (100 + self.percent) + 1e-6)
+            n_parts = differ + differ // 12 + 2 if differ else 1
+            part = (hashes >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(part, prepend=np.uint64(n_parts)))
+            place = mix(part[starts] + (np.uint64(size_class + 1) << np.uint64(32)))
+            found.append(mix(np.add.reduceat(hashes, starts) ^ place))
+            sparse |= len(starts) <= min(differ, size * (100 - self.percent) // self.percent)
+        return np.concatenate([*found, self.first(ngrams)] if sparse else found)
+
 
 def _common(docs: DataFrame, n: int) -> pd.DataFrame:
     """Hashes of the most common words and n-grams, with the base-2 logarithms of their counts.
@@ -151,6 +175,14 @@ def _describe(text: Column, sets: NgramSets) -> Column:
     return describe(text)
 
 
+def _parts(text: Column, sets: NgramSets) -> Column:
+    @pandas_udf("array<long>")
+    def parts(texts: pd.Series) -> pd.Series:
+        return pd.Series([sets.parts(x).view(np.int64) for x in sets.of(texts)], dtype=object)
+
+    return parts(text)
+
+
 def alike_rows(ngrams: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a block, the number of the first one that links lead to."""
     n_rows, sizes = len(ngrams), np.array([len(x) for x in ngrams])
@@ -223,33 +255,46 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     # Alike sets are in the same class of sizes or in neighbouring ones, so each is put into its own and the next.
     size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
     entries = entries.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
-    entries = stage(spark, _shared(entries.select("node", "n", F.xxhash64("column", "class").alias("column"))), "incidence")
-
-    # A row's block is a part of its largest column.
-    weights = entries.groupBy("column").agg(F.sum(F.col("n") + ROW_NGRAMS).alias("weight"), F.min("node").alias("head"))
-    homes = entries.join(weights, "column").groupBy("node").agg(
-        F.max(F.struct("weight", "column", "head")).alias("home"))
-    part = F.pmod(F.hash("node"), F.ceil(F.col("home.weight") / BLOCK_NGRAMS))
-    blocks = stage(spark, homes.select("node", F.xxhash64("home.column", part).alias("block"), "home.head"), "blocks")
+    alike = stage(spark, _shared(entries.select("node", F.xxhash64("column", "class").alias("column"))).select("node").distinct(), "candidates")
 
     # The text of each of these rows, from one of the documents that have its set.
-    source = described.where("doc_id is not null").join(blocks.select("node"), "node").groupBy("node").agg(
+    source = described.where("doc_id is not null").join(alike, "node").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_key")).alias("of"), F.first("n_ngrams").alias("n")).select("node", "n", "of.*")
     texts = docs.groupBy("doc_id", "text_key").agg(F.first("text").alias("text"))
     rows = stage(spark, texts.join(source, ["doc_id", "text_key"]).select("node", "n", "text"), "row-texts")
+    parts = stage(spark, rows.select("node", "n", _parts(F.col("text"), sets).alias("parts")), "set-parts")
+    entries = stage(spark, _shared(parts.select("node", "n", F.explode("parts").alias("column"))), "incidence")
+
+    # Rows that columns connect are dealt into blocks together, if they fit into one or most of them share a column.
+    # Otherwise, a row's block is a part of its largest column.
+    weights = entries.groupBy("column").agg(F.sum(F.col("n") + ROW_NGRAMS).alias("weight"), F.min("node").alias("head"))
+    families = connected_components(entries.join(weights, "column").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    homes = entries.join(weights, "column").groupBy("node").agg(
+        F.max(F.struct("weight", "column", "head")).alias("home"), F.first("n").alias("n")).join(families, "node")
+    homes = stage(spark, homes, "homes")
+    sizes = homes.groupBy("component").agg(F.sum(F.col("n") + ROW_NGRAMS).alias("weight"), F.max("home.weight").alias("most"))
+    whole, close = F.col("weight") <= BLOCK_NGRAMS, F.col("weight") <= F.greatest(F.lit(BLOCK_NGRAMS), 2 * F.col("most"))
+    home = F.when(close, F.struct("weight", F.col("component").alias("column"), F.col("component").alias("head"))).otherwise(F.col("home"))
+    dealt = homes.join(sizes, "component").select("node", whole.alias("whole"), home.alias("home"))
+    part = F.pmod(F.hash("node"), F.ceil(F.col("home.weight") / BLOCK_NGRAMS))
+    blocks = stage(spark, dealt.select("node", "whole", F.xxhash64("home.column", part).alias("block"), "home.head"), "blocks")
 
     own = blocks.select(F.col("block").alias("product"), "node").union(blocks.select("block", "head")).distinct()
     links = _links(rows, own, sets)
     groups = connected_components(links)
 
-    grouped = entries.join(blocks.select("node", "block"), "node").join(groups, "node", "left").select(
+    grouped = entries.join(blocks.where("not whole").select("node", "block"), "node").join(groups, "node", "left").select(
         "column", "node", "block", F.coalesce("component", "node").alias("group"))
     grouped = stage(spark, grouped, "grouped-incidence")
     sizes = grouped.groupBy("column", "group").agg(F.count(F.lit(1)).alias("rows"))
     apart = sizes.groupBy("column").agg(F.max_by("group", F.struct("rows", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
     grouped = stage(spark, grouped.join(apart.where("groups > 1"), "column"), "open-incidence")
     hosts = grouped.groupBy("column", F.col("block").alias("host")).agg(F.min("group").alias("one"), F.max("group").alias("two"))
-    visits = grouped.where("group <> largest").join(hosts, "column").where("block <> host and (one <> group or two <> group)")
+    # Of a row's columns that lead to the same blocks, one is enough.
+    ways = hosts.groupBy("column").agg(F.count(F.lit(1)).alias("hosts"), F.sum(F.xxhash64("host", "one", "two").cast("decimal(38,0)")).alias("way"))
+    visitors = grouped.where("group <> largest").join(ways, "column").groupBy("node", "block", "group", "hosts", "way").agg(
+        F.min("column").alias("column"))
+    visits = visitors.join(hosts, "column").where("block <> host and (one <> group or two <> group)")
     visits = stage(spark, visits.select("host", "node").distinct(), "visits")
     # A host with many visitors gets them in parts.
     parts = visits.groupBy("host").agg(F.ceil(F.count(F.lit(1)) * ROW_NGRAMS / BLOCK_NGRAMS).alias("parts"))
