@@ -40,6 +40,12 @@ def test_silhouette_matches_brute_force(spark, monkeypatch):
     assert math.isclose(got["a"], got2["a"], abs_tol=1e-12)
 
 
+def test_silhouette_broadcasts_no_blocks(spark):
+    rows = [("a", i, float(i % 7), float(i % 5), i % 2) for i in range(50)]
+    plan = em._distance_sums(_points(spark, rows), ["g"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+
+
 def test_kmeans_is_a_fixed_point(spark):
     rng = np.random.default_rng(1)
     rows = [("a", i, float(rng.normal(3 * (i % 2))), float(rng.normal())) for i in range(200)]
