@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,13 @@ def test_knn_job_matches_reference_sql(spark, sf0001):
 
     assert_same_rows(psm.knn_within_class(spark, sf0001), duckdb_frame(sf0001, psm.KNN_WITHIN_CLASS_SQL),
                      rel=1e-9, abs_tol=1e-9)
+
+
+def test_blocks_pass_on_the_cells_they_reach_in_small_frames(monkeypatch):
+    monkeypatch.setattr(neighbors, "FRAME_CELLS", 4)
+    rng = np.random.default_rng(7)
+    blocks = [rng.normal(size=(20, 2)) for _ in range(10)]
+    boxes = {"g": neighbors.Boxes(list(range(10)), [20] * 10, [b.min(axis=0) for b in blocks], [b.max(axis=0) for b in blocks])}
+    batch = pd.DataFrame({"_g": "g", "_ids": [np.arange(20)] * 10, "_vs": [b.ravel() for b in blocks], "_known": [None] * 10})
+    frames = list(neighbors._reach(iter([batch]), boxes, 3))
+    assert max(map(len, frames)) <= 4 < sum(map(len, frames)) / 10
