@@ -91,3 +91,11 @@ def test_approx_knn_recall(spark, k):
     exact = {(r["row_id"], r["neighbour_row_id"]) for r in knn_within_groups(df, ["use_case", "target"], "row_id", "features", k).collect()}
     approx = {(r["row_id"], r["neighbour_row_id"]) for r in approx_knn_within_groups(df, ["use_case", "target"], "row_id", "features", k, 4).collect()}
     assert len(exact & approx) / len(exact) > 0.9
+
+
+def test_buckets_of_hash_tables_stay_small():
+    from trailspark.operators.approx_neighbors import HashTables
+
+    points = np.exp(np.random.default_rng(3).normal(size=(16_384, 3)) * 2)
+    buckets = HashTables(points[::32], 6, 4, 1).buckets(points)
+    assert all(np.bincount(table).max() < 4 * len(points) / 2 ** 6 for table in buckets.T)
