@@ -93,6 +93,28 @@ def test_approx_knn_recall(spark, k):
     assert len(exact & approx) / len(exact) > 0.9
 
 
+def test_distant_blocks_add_to_silhouettes_as_all_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr(em, "BLOCK", 16)
+    rng = np.random.default_rng(6)
+    places = np.concatenate([rng.normal(size=(1500, 2)) * [100, 5], np.exp(rng.normal(size=(500, 2)) * 2), np.zeros((300, 2))])
+    rows = [("a", i, float(x), float(y), int(x > 20)) for i, (x, y) in enumerate(places)]
+    found = em.silhouette(_points(spark, rows), ["g"]).first()
+    assert found["n_points"] == len(rows) and math.isclose(found["silhouette"], _brute_silhouette(rows), abs_tol=1e-10)
+
+
+def test_close_cells_grow_with_the_points_and_not_their_square():
+    from trailspark.operators import distance_sums
+    from trailspark.operators.neighbors import CellTree
+
+    close = []
+    for levels in (6, 8):
+        points = np.random.default_rng(2).normal(size=(16 * 2 ** levels, 2))
+        numbers = CellTree(points, levels).cell(points)
+        cells = {n: distance_sums.node_weights(*points[numbers == n].T, np.ones((16, 1))) for n in range(2 ** levels)}
+        close.append(sum(map(len, distance_sums.distant_sums(cells, levels).values())))
+    assert close[1] < 6 * close[0]
+
+
 def test_buckets_of_hash_tables_stay_small():
     from trailspark.operators.approx_neighbors import HashTables
 
