@@ -105,3 +105,29 @@ def test_generator_runs_end_to_end(spark, sf0001):
     expected = gen.lengths.agg(F.sum("n_events")).first()[0]
     assert n == expected
     assert out.where(F.col("event_type").isNull()).count() == 0
+
+
+def test_flow_loss_of_blocks_is_that_of_all_states(monkeypatch):
+    import numpy as np
+
+    from trailspark.operators import flow
+
+    rng = np.random.default_rng(4)
+    states, weights, params = rng.normal(size=(50, 2)) * 300, rng.uniform(1, 9, 50), flow.init_params(2)
+    loss, grads = flow.loss_and_grad(params, states, weights, 2)
+    sizes = []
+    field = flow.field
+    monkeypatch.setattr(flow, "BLOCK_STATES", 8)
+    monkeypatch.setattr(flow, "field", lambda p, x: sizes.append(len(x)) or field(p, x))
+    in_blocks, block_grads = flow.loss_and_grad(params, states, weights, 2)
+    assert max(sizes) == 8 and np.isclose(loss, in_blocks, rtol=1e-12)
+    assert all(np.allclose(a, b, rtol=1e-9) for a, b in zip(grads, block_grads))
+    assert np.allclose(flow.tanh(states), np.tanh(states), atol=1e-15)
+
+
+def test_flow_trains_segments_in_tasks_of_their_own(spark):
+    from trailspark.operators import flow
+
+    states = spark.range(60).selectExpr("concat('u', id % 6) use_case", "1 target", "int(id) type_code", "int(id) day_offset", "1L weight")
+    models = flow.fit_event_flow(states, epochs=1).select("use_case", F.spark_partition_id().alias("task")).collect()
+    assert len(models) == 6 and len({m["task"] for m in models}) >= 4
