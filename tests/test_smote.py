@@ -127,3 +127,13 @@ def test_blocks_pass_on_the_cells_they_reach_in_small_frames(monkeypatch):
     batch = pd.DataFrame({"_g": "g", "_ids": [np.arange(20)] * 10, "_vs": [b.ravel() for b in blocks], "_known": [None] * 10})
     frames = list(neighbors._reach(iter([batch]), boxes, 3))
     assert max(map(len, frames)) <= 4 < sum(map(len, frames)) / 10
+
+
+def test_synthetic_rows_are_made_once_for_their_best_matches(spark, sf0001, monkeypatch):
+    from trailspark.plans import smote as psm
+
+    compared = []
+    monkeypatch.setattr(psm, "max_cosine", lambda real, synthetic, *rest: compared.append(synthetic) or max_cosine(real, synthetic, *rest))
+    best = psm.cosine_best_match(spark, sf0001)
+    assert best.columns == ["row_id", "use_case", "max_cosine"]
+    assert not any("feature_rows" in file for file in compared[0].inputFiles())

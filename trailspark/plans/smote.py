@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailspark.operators import smote as sm
 from trailspark.operators.neighbors import max_cosine
+from trailspark.sources.sinks import stage
 from trailspark.sources.tables import FEATURE_COLUMNS, feature_rows
 
 DEFAULT_K = 15
@@ -33,8 +34,8 @@ def knn_within_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smote_generate(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, seed: int = 42) -> DataFrame:
-    vectors = sm.train_vectors(feature_rows(spark, tables_dir)).persist()
-    knn = sm.knn_within_class(vectors, k).persist()
+    vectors = stage(spark, sm.train_vectors(feature_rows(spark, tables_dir)), "train-vectors")
+    knn = stage(spark, sm.knn_within_class(vectors, k), "knn")
     return sm.smote_generate(vectors, knn, k, seed).select(
         "use_case", "target", "synthetic_no", "base_row_id", "neighbour_row_id", "u", "features")
 
@@ -44,15 +45,15 @@ def gaussian_noise(spark: SparkSession, tables_dir: str, sigma: float = 0.05) ->
 
 
 def cosine_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vectors = sm.train_vectors(feature_rows(spark, tables_dir)).persist()
-    synthetic = smote_generate(spark, tables_dir)
+    vectors = sm.train_vectors(feature_rows(spark, tables_dir))
+    synthetic = stage(spark, smote_generate(spark, tables_dir), "smote")
     return max_cosine(vectors, synthetic, ["use_case"], "row_id", "features").select(
         "row_id", "use_case", "max_cosine")
 
 
 def mean_max_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    vectors = sm.train_vectors(feature_rows(spark, tables_dir)).persist()
-    synthetic = smote_generate(spark, tables_dir).persist()
+    vectors = sm.train_vectors(feature_rows(spark, tables_dir))
+    synthetic = stage(spark, smote_generate(spark, tables_dir), "smote")
     best = max_cosine(vectors, synthetic, ["use_case"], "row_id", "features")
     n_syn = synthetic.groupBy("use_case").agg(F.count(F.lit(1)).alias("n_synthetic"))
     return best.groupBy("use_case").agg(F.avg("max_cosine").alias("mean_max_cosine"),
