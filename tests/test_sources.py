@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailspark.operators.audit import model_scores
-from trailspark.operators.events import with_journey_key
+from trailspark.operators.events import cohort_events, with_journey_key
 from trailspark.plans.ingest import ingest_event_csv
 from trailspark.sources import sinks
 from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, read_json_documents, touchpoints
@@ -102,3 +102,20 @@ def test_split_to_csv_keeps_every_value(spark, scratch):
     back = sinks.split_to_csv(rows, root, ["use_case", "event_type"], schema)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, rows.collect()))
     assert sinks.split_to_csv(rows.where("event_type = 'letter'"), root, ["use_case", "event_type"], schema).count() == 4
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _some_events(spark):
+    return spark.createDataFrame(
+        [(i, "webinar", "letter", None, 1.0, i % 2, None, None, None, None, f"p{i % 3}", None) for i in range(9)], TOUCHPOINT_SCHEMA)
+
+
+def test_cohort_events_are_not_sorted_by_journey(spark):
+    cohort = spark.createDataFrame([("p0", "webinar"), ("p0", "webinar"), (None, "webinar")], "journey_key string, use_case string")
+    with sinks.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = cohort_events(_some_events(spark), cohort)
+        assert "Sort" not in _plan(kept)
+        assert sorted(r.event_id for r in kept.collect()) == [0, 3, 6]

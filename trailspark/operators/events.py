@@ -89,12 +89,12 @@ def cohort_events(touchpoints: DataFrame, cohort_members: DataFrame) -> DataFram
     """Touchpoints as delivered (repeats kept) whose journey is in the cohort, with journey_key.
 
     A left semi join: a cohort key listed twice cannot multiply rows, and a null key matches
-    nothing. Catalyst broadcasts the cohort only when its estimated size is under the broadcast
-    threshold; otherwise it is a sort-merge semi join. Spark splits its skewed partitions only where nothing
+    nothing. Only the cohort's keys are held, in a hash table per partition, and events stream past it: a
+    sort-merge join would sort all events of a long journey in one task. Spark splits skewed partitions only where nothing
     after it groups by journey, so counts by journey are taken first and joined by :func:`of_cohort`.
     """
     keyed = with_journey_key(touchpoints.select(*TOUCHPOINT_COLUMNS))
-    return keyed.join(cohort_keys(cohort_members), ["use_case", "journey_key"], "left_semi").select(
+    return keyed.join(cohort_keys(cohort_members).hint("shuffle_hash"), ["use_case", "journey_key"], "left_semi").select(
         *DEDUPED_COLUMNS
     )
 

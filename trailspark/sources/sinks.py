@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +12,32 @@ from trailspark.session import new_scratch_dir
 
 #: Lets Spark delete a job's shuffle files at its end, not when the driver next collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: With so many files open at once, a task writes partitioned tables as rows come, without sorting them all first.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "512"}
 #: Stands for quoted empty text while a CSV file is parsed; Spark would make it null.
 EMPTY_TEXT = "\x00empty\x00"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Hold session settings while a table is written."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table, replacing the old one with all its partitions, whatever the session's setting."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with session_settings(df.sparkSession, OPEN_FILES):
+        writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -59,12 +78,8 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     of executors, and cuts the lineage. The shuffle files behind it go as soon as it is written.
     """
     path = new_scratch_dir(spark, purpose)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(spark, {SHUFFLE_CLEANUP: "true"}):
         df.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 
