@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from trailspark.operators.audit import model_scores
 from trailspark.operators.events import cohort_events, with_journey_key
-from trailspark.plans.ingest import ingest_event_csv
+from trailspark.plans.ingest import ingest_event_csv, mark_chosen
 from trailspark.sources import sinks
 from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA, read_json_documents, touchpoints
 from trailspark.testing import assert_same_rows
@@ -119,3 +119,10 @@ def test_cohort_events_are_not_sorted_by_journey(spark):
         kept = cohort_events(_some_events(spark), cohort)
         assert "Sort" not in _plan(kept)
         assert sorted(r.event_id for r in kept.collect()) == [0, 3, 6]
+
+
+def test_a_short_list_of_customers_is_sent_to_the_events(spark):
+    chosen = spark.createDataFrame([("webinar", "p1")], "use_case string, journey_key string")
+    marked = mark_chosen(with_journey_key(_some_events(spark)), chosen)
+    assert "BroadcastHashJoin" in _plan(marked)
+    assert sorted(r.event_id for r in marked.where("chosen").collect()) == [1, 4, 7]

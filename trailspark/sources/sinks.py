@@ -40,12 +40,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str = "none") -> None:
     """Write CSV with a header; quotes, spaces, line breaks and microseconds survive a round trip."""
     writer = (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("header", True)
+        .option("compression", compression)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
