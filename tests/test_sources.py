@@ -126,3 +126,14 @@ def test_a_short_list_of_customers_is_sent_to_the_events(spark):
     marked = mark_chosen(with_journey_key(_some_events(spark)), chosen)
     assert "BroadcastHashJoin" in _plan(marked)
     assert sorted(r.event_id for r in marked.where("chosen").collect()) == [1, 4, 7]
+
+
+@pytest.mark.parametrize("form", ["csv", "parquet"])
+def test_partitioned_tables_are_written_without_sorting(spark, scratch, monkeypatch, form):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    rows = spark.range(20).withColumn("part", F.col("id") % 2)
+    writer, before, seen = type(rows.write), spark.conf.get(key), []
+    write = getattr(writer, form)
+    monkeypatch.setattr(writer, form, lambda *args: (seen.append(int(spark.conf.get(key))), write(*args)))
+    getattr(sinks, f"write_{form}")(rows, os.path.join(scratch, "parts"), ["part"])
+    assert seen[0] > 2 and spark.conf.get(key) == before

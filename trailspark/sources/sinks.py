@@ -54,7 +54,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, c
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    with session_settings(df.sparkSession, OPEN_FILES):
+        writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | None = None) -> DataFrame:
