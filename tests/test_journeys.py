@@ -75,3 +75,14 @@ def test_transitions_sum_law(spark, odd_dir):
     counts = dict(pj.transition_counts(spark, odd_dir).groupBy("use_case").agg(F.sum("n")).collect())
     for uc, n in counts.items():
         assert n == rows[uc] - journeys[uc] - null_pairs.get(uc, 0)
+
+
+def test_sankey_links_shuffle_their_edges_once(spark):
+    from trailspark.operators.journeys import journey_sankey_links
+
+    edges = spark.createDataFrame([("print", "a", "x", "y", 2), ("print", "a", "b", "x", 1), ("print", "b", "y", "y", 3)],
+                                  "use_case string, journey_key string, source string, target string, weight long")
+    links = journey_sankey_links(edges)
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in links.collect()) == [
+        ("print", "a", "b", "x", 0, 1, 1), ("print", "a", "x", "y", 1, 2, 2), ("print", "b", "y", "y", 0, 0, 3)]

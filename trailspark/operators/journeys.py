@@ -99,19 +99,11 @@ def journey_graph_nodes(edges: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def journey_sankey_links(edges: DataFrame) -> DataFrame:
     """Sankey links: edges with the source and target index among the journey's sorted labels."""
-    nodes = edges.select(*KEYS, F.col("source").alias("label")).union(
-        edges.select(*KEYS, F.col("target").alias("label"))
-    ).distinct()
     # A journey has at most as many labels as event types, so this window stays small.
-    indexed = nodes.withColumn(
-        "idx", (F.row_number().over(Window.partitionBy(*KEYS).orderBy("label")) - 1).cast("int")
-    )
-    src = indexed.select(*KEYS, F.col("label").alias("source"), F.col("idx").alias("source_index"))
-    dst = indexed.select(*KEYS, F.col("label").alias("target"), F.col("idx").alias("target_index"))
-    return (
-        edges.join(src, KEYS + ["source"]).join(dst, KEYS + ["target"])
-        .select(*KEYS, "source", "target", "source_index", "target_index", F.col("weight").alias("value"))
-    )
+    journey = Window.partitionBy(*KEYS)
+    labels = F.array_sort(F.array_union(F.collect_set("source").over(journey), F.collect_set("target").over(journey)))
+    indexes = [(F.array_position("_labels", F.col(end)) - 1).cast("int").alias(f"{end}_index") for end in ("source", "target")]
+    return edges.withColumn("_labels", labels).select(*KEYS, "source", "target", *indexes, F.col("weight").alias("value"))
 
 
 def with_groups(df: DataFrame, taxonomy: DataFrame, type_col: str = "event_type") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailspark.operators import events as ev
 from trailspark.operators import journeys as jr
 from trailspark.plans.event_sql import DEDUPED_EVENTS_CTE
+from trailspark.session import new_scratch_dir
 from trailspark.sources import sinks
 from trailspark.sources.tables import cohort_members, event_taxonomy, touchpoints
 
@@ -81,15 +82,16 @@ def customer_journey_analytics(spark: SparkSession, tables_dir: str, out_dir: st
     the shared checkpoint folder and read back, which also cuts the lineage.
     """
     taxonomy = event_taxonomy(spark, tables_dir)
-    staged = sinks.stage(spark, _events(spark, tables_dir), "journey-events")
-    edges = sinks.stage(spark, jr.customer_transitions(staged), "journey-edges")
+    columns = [*jr.KEYS, "event_id", "event_type", "event_ts", "amount_net"]
+    staged = sinks.stage(spark, _events(spark, tables_dir).select(columns), "journey-events")
+    root = out_dir or new_scratch_dir(spark, "journey-report")
+    edges = sinks.write_tables(spark, {"graph_edges": jr.customer_transitions(staged)}, root, "journey-report")["graph_edges"]
     return sinks.write_tables(spark, {
         "summary": jr.customer_event_summary(staged, taxonomy),
         "timeline": jr.journey_timeline(staged, taxonomy),
         "graph_nodes": jr.journey_graph_nodes(edges, taxonomy),
-        "graph_edges": edges,
         "sankey_links": jr.journey_sankey_links(edges),
-    }, out_dir, "journey-report")["summary"]
+    }, root, "journey-report")["summary"]
 
 
 def representative_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
