@@ -137,3 +137,19 @@ def test_synthetic_rows_are_made_once_for_their_best_matches(spark, sf0001, monk
     best = psm.cosine_best_match(spark, sf0001)
     assert best.columns == ["row_id", "use_case", "max_cosine"]
     assert not any("feature_rows" in file for file in compared[0].inputFiles())
+
+
+def test_vectors_are_held_against_cells_around_their_block_only(monkeypatch):
+    """A vector held against every cell would make the search grow with the square of the table."""
+    checked = []
+    within_reach = neighbors._within_reach
+    monkeypatch.setattr(neighbors, "_within_reach", lambda vectors, limits, low, *rest: checked.append(
+        len(vectors) * len(low)) or within_reach(vectors, limits, low, *rest))
+    corners = np.stack(np.meshgrid(np.arange(40.0), np.arange(40.0)), axis=-1).reshape(-1, 2)
+    boxes = {"g": neighbors.Boxes(list(range(1600)), [20] * 1600, list(corners), list(corners + 1))}
+    block = corners[820] + np.random.default_rng(3).uniform(size=(20, 2))
+    for known in (block.ravel(), None):
+        checked.clear()
+        batch = pd.DataFrame({"_g": "g", "_ids": [np.arange(20)], "_vs": [block.ravel()], "_known": [known]})
+        reached = pd.concat(neighbors._reach(iter([batch]), boxes, 3))
+        assert 820 in set(reached["_cell"]) and sum(checked) <= 20 * 25
