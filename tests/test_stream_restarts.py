@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from trailspark.plans.incremental import CutoffTable
 from trailspark.sources.tables import TOUCHPOINT_COLUMNS, TOUCHPOINT_SCHEMA
 from trailspark.streaming import touchpoint_streams as streams
-from trailspark.streaming.event_store import EVENTS, EventStore
+from trailspark.streaming.event_store import BUCKET, EVENTS, EventStore
 
 
 def _touchpoint(event_id, journey, event_type, day, arrived):
@@ -78,3 +78,22 @@ def test_stopped_batch_is_merged_later_and_once(spark, tmp_path, monkeypatch):
     assert table.merge(second, "two") and not table.merge(second, "two")
     assert table.merge(first.limit(0), "empty") and not table.merge(first, "empty")
     assert {(r.journey_key, r.n_events, r.last_event_ts.day) for r in table.read().collect()} == {("a", 3, 5), ("b", 2, 9)}
+
+
+def test_a_merge_shuffles_the_event_table_once(spark, tmp_path, monkeypatch):
+    shuffles = []
+    write = EventStore._write
+
+    def seen(self, table, rows, *args):
+        if table == EVENTS:
+            # Rows without their bucket would be shuffled again to be written.
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            shuffles.append(plan.count("Exchange hashpartitioning") + (BUCKET not in rows.columns))
+        return write(self, table, rows, *args)
+
+    monkeypatch.setattr(EventStore, "_write", seen)
+    table = CutoffTable(spark, str(tmp_path), buckets=4)
+    for batch, rows in (("one", FIRST), ("two", SECOND + SECOND)):
+        table.merge(spark.createDataFrame(rows, TOUCHPOINT_SCHEMA), batch)
+    assert shuffles == [1, 1]
+    assert {(r.journey_key, r.n_events, r.last_event_ts.day) for r in table.read().collect()} == {("a", 3, 5), ("b", 2, 9)}

@@ -44,13 +44,14 @@ def counting_order() -> list[Column]:
     return [delivery_order()[0], F.col("event_type").asc_nulls_last()] + rest
 
 
-def latest_delivery(touchpoints: DataFrame, order=None) -> DataFrame:
+def latest_delivery(touchpoints: DataFrame, order=None, keys: list[str] | None = None) -> DataFrame:
     """One raw row per ``event_id``: the delivery that wins under :func:`delivery_order`.
 
     One shuffle on ``event_id``; an event is delivered only a handful of times, so no
-    partition of this window can grow with the skew of journeys.
+    partition of this window can grow with the skew of journeys. Rows that are already dealt by something that
+    follows from the event's id stay where they are, if ``keys`` names it before ``event_id``.
     """
-    w = Window.partitionBy("event_id").orderBy(*(order or delivery_order)())
+    w = Window.partitionBy(*(keys or ["event_id"])).orderBy(*(order or delivery_order)())
     return (
         touchpoints.withColumn("_delivery_rank", F.row_number().over(w))
         .where(F.col("_delivery_rank") == 1)

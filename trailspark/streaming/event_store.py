@@ -65,24 +65,26 @@ class EventStore:
         Keys are touched by an event's new delivery and by the one it replaces. Only the buckets of the
         batch's events and of the touched keys are written.
         """
-        incoming = stage(self.spark, latest_delivery(batch.select(*TOUCHPOINT_COLUMNS), self.order), "deliveries")
+        incoming = stage(self.spark, batch.select(*TOUCHPOINT_COLUMNS), "deliveries")
         touched = self._buckets_of(incoming, ["event_id"])
         before = self._read(EVENTS, TOUCHPOINT_SCHEMA, touched)
-        written = [self._write(EVENTS, latest_delivery(before.unionByName(incoming), self.order), ["event_id"], touched)]
+        # Events are dealt into buckets first and compared there, so that the table is shuffled once.
+        merged = latest_delivery(self._dealt(before.unionByName(incoming), ["event_id"]), self.order, [BUCKET, "event_id"])
+        written = [self._write(EVENTS, merged, touched)]
         if self.summary:
             after = self._open(TOUCHPOINT_SCHEMA, written[0])
-            written.append(self._update_summary(incoming.select("event_id"), before, after, touched))
+            written.append(self._update_summary(incoming, before, after, touched))
         self._commit([entry for entries in written for entry in entries], batch_id)
 
-    def _update_summary(self, ids: DataFrame, before: DataFrame, after: DataFrame, touched: set[int]) -> list[tuple]:
+    def _update_summary(self, incoming: DataFrame, before: DataFrame, after: DataFrame, touched: set[int]) -> list[tuple]:
         summary, keys = self.summary, list(self.summary.keys)
-        changed = before.unionByName(after).join(ids, "event_id", "left_semi")
+        changed = before.join(incoming.select("event_id"), "event_id", "left_semi").unionByName(incoming)
         changed_keys = stage(self.spark, summary.events(changed).select(*keys).dropna().distinct(), "changed-keys")
         untouched = self._read(EVENTS, TOUCHPOINT_SCHEMA, set(range(self.buckets)) - touched)
         fresh = summary.rows(summary.events(untouched.unionByName(after)).join(changed_keys, keys, "left_semi"))
         key_buckets = self._buckets_of(changed_keys, keys)
         kept = self._read(summary.name, summary.schema, key_buckets).join(changed_keys, keys, "left_anti")
-        return self._write(summary.name, kept.unionByName(fresh), keys, key_buckets)
+        return self._write(summary.name, self._dealt(kept.unionByName(fresh), keys), key_buckets)
 
     def _bucket(self, keys: list[str]) -> F.Column:
         return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int")
@@ -104,11 +106,15 @@ class EventStore:
         folders = [f"{self.path}/{table}/{folder}/{BUCKET}={bucket}" for table, bucket, folder, n_rows in entries if n_rows]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
-    def _write(self, table: str, rows: DataFrame, keys: list[str], buckets: set[int]) -> list[tuple]:
+    def _dealt(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The rows with their bucket, each bucket in one task."""
+        return rows.withColumn(BUCKET, self._bucket(keys)).repartition(BUCKET)
+
+    def _write(self, table: str, dealt: DataFrame, buckets: set[int]) -> list[tuple]:
         """Write whole buckets to a new folder; returns each one's table, number, folder and count of rows."""
         folder = uuid.uuid4().hex
         path = f"{self.path}/{table}/{folder}"
-        rows.withColumn(BUCKET, self._bucket(keys)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        dealt.write.partitionBy(BUCKET).parquet(path)
         counts = {}
         if buckets:
             counts = dict(self.spark.read.schema(f"{BUCKET} int").parquet(path).groupBy(BUCKET).count().collect())
