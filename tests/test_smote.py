@@ -153,3 +153,11 @@ def test_vectors_are_held_against_cells_around_their_block_only(monkeypatch):
         batch = pd.DataFrame({"_g": "g", "_ids": [np.arange(20)], "_vs": [block.ravel()], "_known": [known]})
         reached = pd.concat(neighbors._reach(iter([batch]), boxes, 3))
         assert 820 in set(reached["_cell"]) and sum(checked) <= 20 * 25
+
+
+def test_tasks_get_boxes_as_arrays():
+    corners = np.random.default_rng(4).uniform(size=(500, 9))
+    boxes = neighbors.Boxes(list(range(500)), [20] * 500, corners.tolist(), (corners + 1).tolist())
+    boxes.pack()
+    assert sum(values.nbytes for values in (boxes.cells, boxes.sizes, boxes.low, boxes.high)) == 500 * 20 * 8
+    assert (boxes.low == corners).all() and (boxes.high == corners + 1).all()
